@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.operators import ddl, statements
+from hrlake.session import job_folder
+from hrlake.sources import snapshot
 from hrlake.sources.tables import read_table
 
 
@@ -98,3 +100,11 @@ def drop_table_statements(
     spark: SparkSession, root: str, database: str = "HRDB", schema: str = "STAFF"
 ) -> DataFrame:
     return ddl.drop_table_statements(_t(spark, root, "catalog_objects"), database, schema)
+
+
+def write_ddl_snapshot(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Store the DDL snapshot partitioned by database, schema and folder,
+    and return it as read back from storage."""
+    location = location or job_folder(spark, "ddl_snapshot", fresh=True)
+    snapshot.write_ddl_snapshot(ddl.ddl_snapshot(_t(spark, root, "catalog_objects")), location)
+    return snapshot.read_ddl_snapshot(spark, location)
