@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hrlake.operators import ddl, statements
+from hrlake.operators import ddl, dependencies, similarity, statements
 from hrlake.session import job_folder
 from hrlake.sources import snapshot
 from hrlake.sources.tables import read_table
@@ -108,3 +108,11 @@ def write_ddl_snapshot(spark: SparkSession, root: str, location: str | None = No
     location = location or job_folder(spark, "ddl_snapshot", fresh=True)
     snapshot.write_ddl_snapshot(ddl.ddl_snapshot(_t(spark, root, "catalog_objects")), location)
     return snapshot.read_ddl_snapshot(spark, location)
+
+
+def near_duplicate_scripts(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.near_duplicate_pairs(_t(spark, root, "script_files"))
+
+
+def view_dependency_order(spark: SparkSession, root: str) -> DataFrame:
+    return dependencies.view_dependency_order(spark, _t(spark, root, "script_files"))
