@@ -116,3 +116,11 @@ def near_duplicate_scripts(spark: SparkSession, root: str) -> DataFrame:
 
 def view_dependency_order(spark: SparkSession, root: str) -> DataFrame:
     return dependencies.view_dependency_order(spark, _t(spark, root, "script_files"))
+
+
+def skipped_ddl_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Exportable objects of user schemas whose DDL could not be fetched;
+    an export skips them, so they are missing from the snapshot."""
+    return ddl.skipped_objects(_t(spark, root, "catalog_objects")).select(
+        *ddl.OBJECT_COLUMNS, "qualified_name", "path"
+    )

@@ -48,6 +48,16 @@ def load_timesheets_from_feed(spark: SparkSession, root: str, folder: str | None
     return clean
 
 
+def timesheet_feed_quarantine(
+    spark: SparkSession, root: str, folder: str | None = None
+) -> DataFrame:
+    """Feed lines that fail conformance, with their original text and the
+    failing columns, as written to the quarantine table by a batch load."""
+    folder = folder or job_folder(spark, "timesheet_feed_load", fresh=True)
+    _, quarantine = load_feed(spark, read_table(spark, root, "timesheet_feed"), folder)
+    return quarantine
+
+
 def timesheet_feed_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Timesheets merged with the clean feed, the latest line per id winning.
 
