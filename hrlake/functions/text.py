@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 # Unicode whitespace as Python's str.strip() sees it: Java's Unicode \s plus
 # the information separators U+001C..U+001F.
 WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_RE = rf"(?U)\A{WS}+|{WS}+\z"
 
 # SQL words upper-cased by normalize_keywords (the DDL vocabulary of the
 # warehouse: table, view and procedure definitions and their clauses).
@@ -40,9 +39,23 @@ STATEMENT_SEP_RE = rf"(?U);{WS}*\n"
 BLOCK_MARKER = "create or replace procedure"
 
 
+# The same characters as a literal set: Python's str.isspace() characters
+# (tab to carriage return, U+001C..U+001F, space, U+0085, U+00A0, U+1680,
+# U+2000..U+200A, U+2028, U+2029, U+202F, U+205F, U+3000).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(col: Column) -> Column:
-    """Strip Unicode whitespace at both ends (not only spaces, unlike trim)."""
-    return F.regexp_replace(col, _STRIP_RE, "")
+    """Strip Unicode whitespace at both ends (not only spaces, unlike trim).
+
+    btrim with an explicit character set runs in generated code, far
+    cheaper than a regex replace on every value.
+    """
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def blank_to_null(col: Column) -> Column:

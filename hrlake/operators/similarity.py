@@ -5,7 +5,7 @@ lower-cased; its shingles are the distinct runs of 3 consecutive tokens,
 hashed to 64 bits. Scripts with the same shingle set are first collapsed
 to one representative, so exact copies cost nothing in the search.
 Each representative gets a MinHash signature of ``bands * rows`` values
-(computed in place with array lambdas), and two representatives become
+(100 seeded minimums, computed as aggregates), and two representatives become
 candidates when every value of at least one band agrees. Candidates are
 then scored by their exact Jaccard similarity, so no reported pair is
 below the threshold; with 20 bands of 5 rows a pair at 0.8 is missed
@@ -14,28 +14,48 @@ with probability below 0.1%.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hrlake.session import job_folder
+
 TOKEN_RE = r"[\p{L}\p{N}_]+"
 
 
-def shingle_hashes(text: Column, k: int = 3) -> Column:
-    """Distinct 64-bit hashes of the k-token shingles of ``text``."""
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_RE), 0)
-    starts = F.sequence(F.lit(0), F.size(tokens) - k)
+def shingle_sets(docs: DataFrame, id_col: str, text_col: str, k: int = 3) -> DataFrame:
+    """(doc, sh): distinct 64-bit hashes of the k-token shingles of each
+    text with at least k tokens; shorter texts are left out.
+
+    Tokens are computed in a projection of their own and filtered there,
+    so the shingle lambda reads the token array. (A filter on the shingle
+    column itself would be pushed below that projection and re-run the
+    tokenizing regex for every element.)
+    """
+    tokens = docs.select(
+        F.col(id_col).alias("doc"),
+        F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TOKEN_RE), 0).alias("_tok"),
+    )
+    tok = F.col("_tok")
     shingles = F.transform(
-        starts,
-        lambda i: F.xxhash64(*[F.element_at(tokens, i + j + 1) for j in range(k)]),
+        F.sequence(F.lit(0), F.size(tok) - k),
+        lambda i: F.xxhash64(*[F.element_at(tok, i + j + 1) for j in range(k)]),
     )
-    return F.when(F.size(tokens) >= k, F.array_distinct(shingles))
+    return tokens.where(F.size(tok) >= k).select("doc", F.array_distinct(shingles).alias("sh"))
+
 
+def minhash_signatures(sets: DataFrame, key: str, hashes: str, n: int) -> DataFrame:
+    """(key, sig): n MinHash values per set, the minimum of a seeded
+    re-hash per seed.
 
-def minhash(hashes: Column, n: int) -> Column:
-    """n MinHash values: the minimum of a seeded re-hash per seed."""
-    seeds = F.sequence(F.lit(1), F.lit(n))
-    return F.transform(
-        seeds, lambda s: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, s)))
+    The sets are exploded to one row per element and the n minimums are
+    plain aggregates, so they run in generated code with map-side partial
+    aggregation, and a very long script spreads its elements over the
+    partial aggregates of the task instead of one array loop.
+    """
+    elements = sets.select(key, F.explode(hashes).alias("_h"))
+    mins = [F.min(F.xxhash64("_h", F.lit(seed))).alias(f"_m{seed}") for seed in range(1, n + 1)]
+    return elements.groupBy(key).agg(*mins).select(
+        key, F.array(*[f"_m{seed}" for seed in range(1, n + 1)]).alias("sig")
     )
 
 
@@ -51,14 +71,18 @@ def near_duplicate_pairs(
 
     Returns path_a, path_b and the exact similarity.
     """
-    sets = docs.select(
-        F.col(id_col).alias("doc"), shingle_hashes(F.col(text_col)).alias("sh")
-    ).where(F.col("sh").isNotNull())
-    sets = sets.withColumn("set_id", F.xxhash64(F.array_sort("sh")))
+    sets = shingle_sets(docs, id_col, text_col)
+    # The sets feed the signatures, the exact scores and the expansion to
+    # member pairs; writing them once to the shared work folder computes
+    # the tokens once and keeps the later plans short.
+    spark = docs.sparkSession
+    stored = job_folder(spark, "near_duplicates", fresh=True) + "/sets"
+    sets.withColumn("set_id", F.xxhash64(F.array_sort("sh"))).write.parquet(stored)
+    sets = spark.read.parquet(stored)
     members = sets.select("set_id", "doc")
     reps = sets.groupBy("set_id").agg(F.first("sh").alias("sh"))
 
-    sig = reps.select("set_id", minhash(F.col("sh"), bands * rows).alias("sig"))
+    sig = minhash_signatures(reps, "set_id", "sh", bands * rows)
     keyed = sig.select(
         "set_id",
         F.posexplode(

@@ -10,12 +10,17 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for. AQE re-plans joins from runtime sizes
 # (broadcasting a side only once its measured size is under the threshold)
 # and splits skewed join partitions, such as the hot project's timesheets.
+# Stream state (the quarantine's seen-line keys) lives in RocksDB, which
+# spills to local disk instead of holding every key on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -30,9 +30,9 @@ def write_ddl_snapshot(snapshot: DataFrame, location: str) -> None:
         seg[1].alias("schema_dir"),
         seg[2].alias("folder"),
     )
-    rows.repartitionByRange("path").write.mode("overwrite").partitionBy(*PARTITIONS).parquet(
-        location
-    )
+    rows.repartitionByRange("path").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy(*PARTITIONS).parquet(location)
 
 
 def read_ddl_snapshot(spark: SparkSession, location: str) -> DataFrame:

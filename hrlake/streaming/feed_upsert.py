@@ -93,12 +93,15 @@ class FeedUpsert:
         bucketed = timesheets.select(*TIMESHEETS.columns).withColumn(
             BUCKET, self.bucket_of(F.col("timesheet_id"))
         )
-        bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path("base"))
-        base = self.spark.read.schema(TARGET_SCHEMA).parquet(self.path("base"))
-        base.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path("target"))
-        self.spark.createDataFrame([], WINNERS_SCHEMA).write.mode("overwrite").partitionBy(
+        # base/ is written last: its _SUCCESS marks a finished setup.
+        self._replace(self.spark.createDataFrame([], WINNERS_SCHEMA), "winners")
+        self._replace(bucketed, "target")
+        self._replace(self._read("target", TARGET_SCHEMA), "base")
+
+    def _replace(self, df: DataFrame, name: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
             BUCKET
-        ).parquet(self.path("winners"))
+        ).parquet(self.path(name))
 
     def _read(self, name: str, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
