@@ -105,25 +105,27 @@ def deploy_order_by_category(release_lines: DataFrame, script_files: DataFrame)
 def sequence_rows(df: DataFrame, order: list[str], name: str) -> DataFrame:
     """Number rows 1..n by ``order`` without gaps, distributed.
 
-    Rows are range-partitioned and sorted by ``order``; each partition's
-    row count gives its offset, so every task numbers its own rows.
+    Rows are range-partitioned and sorted by ``order``, then given
+    monotonically_increasing_id, which encodes (partition, position). Each
+    partition's row count gives its offset, so every task numbers its own
+    rows; only the per-partition counts are gathered and broadcast.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    pid = F.spark_partition_id()
-    with_pid = sorted_df.withColumn("_pid", pid)
-    local = with_pid.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy("_pid").orderBy(*order)),
-    )
-    counts = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    ids = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright("_id", 33))
+    )
+    counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"),
     )
+    position = F.col("_id") - F.shiftleft("_pid", 33)
     return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_pid", "_local", "_offset")
+        ids.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (F.col("_offset") + position + 1).cast("bigint"))
+        .drop("_pid", "_id", "_offset")
     )
 
 
