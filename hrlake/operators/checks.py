@@ -36,6 +36,26 @@ def orphans(child: DataFrame, parent: DataFrame, fk: str, parent_key: str | None
     return child.where(F.col(fk).isNotNull()).join(keys, fk, "left_anti").select(child.columns)
 
 
+def conform_types(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The declared columns of ``spec`` typed, plus ``errors``.
+
+    Each value is read as text and cast to the declared type with
+    try_cast; a non-NULL value that does not parse, overflows its
+    precision or exceeds the declared length becomes NULL and its column
+    name is added to ``errors`` (in column order). Rows are never dropped.
+    """
+    typed, failed = [], []
+    for field in spec.schema.fields:
+        text = F.col(field.name).cast("string")
+        value = text.try_cast(field.dataType)
+        bad = text.isNotNull() & value.isNull()
+        if field.name in spec.lengths:
+            bad = bad | (F.char_length(text) > spec.lengths[field.name])
+        typed.append(F.when(~bad, value).alias(field.name))
+        failed.append(F.when(bad, F.lit(field.name)))
+    return df.select(*typed, F.array_compact(F.array(*failed)).alias("errors"))
+
+
 def null_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.where(F.col(spec.key).isNull())
 

@@ -2,13 +2,14 @@
 and the constraint checks."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from hrlake.operators import checks
 from hrlake.plans import hr
-from hrlake.schema import DEPARTMENTS, EMPLOYEES, HR_TABLES
+from hrlake.schema import DEPARTMENTS, EMPLOYEES, HR_TABLES, PROJECTS
 from hrlake.sources.tables import append_rows, qualified, replace_table, replace_view
 
 
@@ -93,3 +94,25 @@ def test_refresh_views_read_current_rows(spark, small_dir):
         map(tuple, direct.collect()), key=str
     )
     assert spark.table("employee_project_summary").where(F.col("hours_worked").isNull()).count() >= 0
+
+
+def test_conform_types_names_failing_columns(spark):
+    raw = spark.createDataFrame(
+        [
+            ("1", "Bridge", "100.50"),
+            ("x2", "y" * 101, "1e30"),
+            ("3", None, "12.345"),
+            (None, "", None),
+        ],
+        "project_id string, project_name string, budget string",
+    )
+    rows = checks.conform_types(raw, PROJECTS).collect()
+    assert [tuple(r)[:3] for r in rows] == [
+        (1, "Bridge", Decimal("100.50")),
+        (None, None, None),
+        (3, None, Decimal("12.35")),
+        (None, "", None),
+    ]
+    assert [list(r["errors"]) for r in rows] == [
+        [], ["project_id", "project_name", "budget"], [], []
+    ]
