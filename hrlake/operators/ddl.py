@@ -46,15 +46,19 @@ def object_type_of(kind: str) -> str:
         raise ValueError(f"unknown object kind {kind!r}; expected one of {list(EXPORT_KINDS)}")
 
 
-def filter_objects(objects: DataFrame, kind: str, schema: str = "STAFF") -> DataFrame:
-    """Objects of one export kind in one schema (exact comparisons)."""
+def filter_objects(objects: DataFrame, kind: str, schema: str | None = "STAFF") -> DataFrame:
+    """Objects of one export kind in one schema (exact comparisons).
+
+    With ``schema=None`` the session's current schema is used.
+    """
     object_type = object_type_of(kind)
+    wanted = F.lit(schema) if schema is not None else F.current_schema()
     return objects.where(
-        (F.col("schema_name") == F.lit(schema)) & (F.col("object_type") == F.lit(object_type))
+        (F.col("schema_name") == wanted) & (F.col("object_type") == F.lit(object_type))
     )
 
 
-def objects_by_type(objects: DataFrame, kind: str, schema: str = "STAFF") -> DataFrame:
+def objects_by_type(objects: DataFrame, kind: str, schema: str | None = "STAFF") -> DataFrame:
     return filter_objects(objects, kind, schema).select(OBJECT_COLUMNS)
 
 

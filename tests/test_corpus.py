@@ -128,6 +128,12 @@ def test_schema_and_kind_selection(spark):
     assert schemas == {("HRDB", "STAFF"), ("HRDB", "public")}
     views = [r["object_name"] for r in ddl.objects_by_type(objs, "VIEWS", "STAFF").collect()]
     assert views == ["v"]
+    here = spark.catalog.currentDatabase()
+    local = spark.createDataFrame(
+        [("HRDB", here, "t1", "BASE TABLE", None), ("HRDB", "elsewhere", "t2", "BASE TABLE", None)],
+        CATALOG_OBJECTS_SCHEMA,
+    )
+    assert [r["object_name"] for r in ddl.objects_by_type(local, "TABLES", None).collect()] == ["t1"]
     try:
         ddl.objects_by_type(objs, "FUNCTIONS", "STAFF")
     except ValueError:
