@@ -4,8 +4,8 @@ The merged table is stored partitioned by a hash bucket of timesheet_id.
 Each micro-batch conforms its lines, appends the failing ones to the
 quarantine table, and rewrites only the buckets its timesheet ids fall
 in: the winning line per id is kept in a winners table (bucketed the same
-way), and a touched bucket of the target is rebuilt from the original
-rows of that bucket and its winners. The winner is a max over
+way), and in a touched bucket the rows of the batch's ids, original
+copies or an earlier winner, give way to each id's current winner. The winner is a max over
 (loaded_at, line_in_file, source_file), so arrival order, batching and
 repeated deliveries do not change the result, and late lines are never
 dropped.
@@ -70,8 +70,8 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 class FeedUpsert:
     """State and per-batch logic of the streaming merge under ``folder``.
 
-    Layout: base/ (the original timesheets, bucketed), target/ (the
-    merged table), winners/, quarantine/batch_id=N/, stage/, checkpoint/.
+    Layout: target/ (the merged table), winners/, quarantine/batch_id=N/,
+    stage/, checkpoint/.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 64):
@@ -87,16 +87,16 @@ class FeedUpsert:
         return F.pmod(F.xxhash64(col), F.lit(self.n_buckets)).cast("int")
 
     def initialize(self, timesheets: DataFrame) -> None:
-        """Store the original rows bucketed, once; later runs reuse them."""
-        if _exists(self.spark, self.path("base/_SUCCESS")):
+        """Store the original rows bucketed as the target, once; later
+        runs reuse the stored tables."""
+        if _exists(self.spark, self.path("target/_SUCCESS")):
             return
         bucketed = timesheets.select(*TIMESHEETS.columns).withColumn(
             BUCKET, self.bucket_of(F.col("timesheet_id"))
         )
-        # base/ is written last: its _SUCCESS marks a finished setup.
+        # target/ is written last: its _SUCCESS marks a finished setup.
         self._replace(self.spark.createDataFrame([], WINNERS_SCHEMA), "winners")
         self._replace(bucketed, "target")
-        self._replace(self._read("target", TARGET_SCHEMA), "base")
 
     def _replace(self, df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
@@ -125,10 +125,14 @@ class FeedUpsert:
         winners = winners.withColumn(BUCKET, self.bucket_of(F.col("timesheet_id")))
         winners.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{stage}/winners")
         staged_winners = self.spark.read.schema(WINNERS_SCHEMA).parquet(f"{stage}/winners")
-        base = self._read("base", TARGET_SCHEMA).join(touched, BUCKET, "left_semi")
-        kept = base.join(staged_winners.select("timesheet_id"), "timesheet_id", "left_anti")
+        # Rows of the batch's ids (original copies or an earlier winner)
+        # give way to the id's current winner; other rows stay.
+        ids = fresh.select("timesheet_id")
+        current = self._read("target", TARGET_SCHEMA).join(touched, BUCKET, "left_semi")
+        kept = current.join(ids, "timesheet_id", "left_anti")
+        replaced = staged_winners.join(ids, "timesheet_id", "left_semi")
         target = kept.select(*TIMESHEETS.columns, BUCKET).unionByName(
-            staged_winners.select(*TIMESHEETS.columns, BUCKET)
+            replaced.select(*TIMESHEETS.columns, BUCKET)
         )
         target.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{stage}/target")
         _touch(self.spark, f"{stage}/_STAGED")

@@ -105,3 +105,27 @@ def test_feed_quarantine_stream_once_per_line(spark, small_dir, tmp_path):
     want = feed_ops.quarantined_lines(feed_ops.conform_lines(feed_ops.distinct_lines(feed)))
     assert got.columns == want.columns
     assert _rows(got) == _rows(want)
+
+
+def test_feed_upsert_batch_replay_is_harmless(spark, small_dir, tmp_path):
+    """A batch run again (after a failure before its progress was saved)
+    leaves the same table, whether its staged output survived or not."""
+    feed = read_table(spark, small_dir, "timesheet_feed")
+    ts = read_table(spark, small_dir, "timesheets")
+    upsert = FeedUpsert(spark, str(tmp_path / "upsert"), n_buckets=4)
+    upsert.initialize(ts)
+    first = feed.where(F.col("line_in_file") % 2 == 0)
+    second = feed.where(F.col("line_in_file") % 2 == 1)
+    upsert.apply_batch(first, 0)
+    upsert.apply_batch(second, 1)
+    once = _rows(upsert.merged())
+    upsert.apply_batch(second, 1)
+    assert _rows(upsert.merged()) == once
+    # A staged batch whose swap was cut short is finished from its stage.
+    stage = str(tmp_path / "upsert" / "stage" / "batch_id=1")
+    upsert._stage(second, 1, stage)
+    upsert.apply_batch(second, 1)
+    assert _rows(upsert.merged()) == once
+    conformed = feed_ops.conform_lines(feed_ops.distinct_lines(feed))
+    want = feed_ops.merge_timesheets(ts, feed_ops.winning_lines(feed_ops.clean_lines(conformed)))
+    assert once == _rows(want)
