@@ -56,11 +56,11 @@ def project_hours_stream(spark: SparkSession, root: str, folder: str | None = No
     folder = _folder(spark, "project_hours_stream", folder)
     q = jobs.start_project_hours(
         read_table_stream(spark, root, "timesheets"),
-        out=f"{folder}/partials",
+        out=f"{folder}/pairs",
         checkpoint=f"{folder}/checkpoint",
     )
     q.awaitTermination()
-    return jobs.project_hours_from_deltas(spark, f"{folder}/partials")
+    return jobs.project_hours_from_deltas(spark, f"{folder}/pairs")
 
 
 def feed_quarantine_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

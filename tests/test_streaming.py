@@ -53,14 +53,16 @@ def test_summary_and_project_hours_streams_restart(spark, small_dir, tmp_path):
             stream, emp, proj, str(tmp_path / "summary"), str(tmp_path / "ck1")
         ).awaitTermination()
         jobs.start_project_hours(
-            read_stream(spark, src, TIMESHEETS.schema, max_files_per_trigger=2),
-            str(tmp_path / "partials"),
+            read_stream(spark, src, TIMESHEETS.schema, max_files_per_trigger=1),
+            str(tmp_path / "pairs"),
             str(tmp_path / "ck2"),
+            fold_every=2,
         ).awaitTermination()
     summary = spark.read.parquet(str(tmp_path / "summary"))
     assert _rows(summary) == _rows(hr_ops.employee_project_summary(ts, emp, proj))
-    hours = jobs.project_hours_from_deltas(spark, str(tmp_path / "partials"))
+    hours = jobs.project_hours_from_deltas(spark, str(tmp_path / "pairs"))
     assert _rows(hours) == _rows(hr_ops.project_hours_total(ts))
+    assert (tmp_path / "pairs" / "folds" / "through=1" / "_SUCCESS").exists()
 
 
 def _feed_rounds(spark, small_dir):
