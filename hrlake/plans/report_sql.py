@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def report_sql() -> dict[str, str]:
     """Report name -> SQL text, for every report that has one."""
     folder = resources.files(__package__) / "sql"
     return {

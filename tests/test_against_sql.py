@@ -11,9 +11,9 @@ import duckdb
 import pytest
 
 from hrlake.plans import corpus, feed, hr
-from hrlake.plans.reference_sql import reference_sql
+from hrlake.plans.report_sql import report_sql
 
-SQL = reference_sql()
+SQL = report_sql()
 
 
 def _report(name):
