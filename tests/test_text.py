@@ -2,6 +2,8 @@
 keyword casing and DDL termination, on strings built here."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hrlake.functions.text import (
@@ -107,3 +109,28 @@ def test_strip_whitespace_is_unicode_aware(spark):
     values = ["\t a  ", "　", " x ", None]
     assert _eval(spark, values, strip_ws) == ["a", "", "x", None]
     assert _eval(spark, values, blank_to_null) == ["a", None, "x", None]
+
+
+# Random texts drawn from SQL-ish pieces, whitespace and non-ASCII letters.
+_PIECES = ["select", "from", "as", " ", "\n", "\t", ";", "'", '"', "--", "/*", "*/", "$$",
+           "a", "é", "表", " ", "x.y", "1", "(", ")"]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(_PIECES), max_size=30).map("".join), min_size=1,
+                max_size=40))
+def test_keyword_casing_and_termination_properties(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    out = df.select(
+        "v",
+        normalize_keywords(F.col("v")).alias("k"),
+        terminate_ddl(F.col("v")).alias("t"),
+    ).select(
+        "v", "k", "t",
+        normalize_keywords(F.col("k")).alias("kk"),
+        terminate_ddl(F.col("t")).alias("tt"),
+    )
+    for r in out.collect():
+        assert r["k"].lower() == r["v"].lower() and len(r["k"]) == len(r["v"])
+        assert r["kk"] == r["k"]
+        assert r["tt"] == r["t"] and r["t"].endswith(";\n")
