@@ -70,6 +70,10 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 class FeedUpsert:
     """State and per-batch logic of the streaming merge under ``folder``.
 
+    Buckets are the unit of rewrite: a bucket is written by one task as
+    one file, so ``n_buckets`` should grow with the table (about one
+    bucket per gigabyte keeps files and rewrites moderate).
+
     Layout: target/ (the merged table), winners/, quarantine/batch_id=N/,
     stage/, checkpoint/.
     """
@@ -99,7 +103,11 @@ class FeedUpsert:
         self._replace(bucketed, "target")
 
     def _replace(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        """Replace a whole bucketed table; each bucket is written by one
+        task, so it is one file."""
+        df.repartition(BUCKET).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy(
             BUCKET
         ).parquet(self.path(name))
 
@@ -123,7 +131,9 @@ class FeedUpsert:
             old.select(WINNER_COLUMNS).unionByName(fresh.select(WINNER_COLUMNS))
         ).select(WINNER_COLUMNS)
         winners = winners.withColumn(BUCKET, self.bucket_of(F.col("timesheet_id")))
-        winners.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{stage}/winners")
+        winners.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
+            f"{stage}/winners"
+        )
         staged_winners = self.spark.read.schema(WINNERS_SCHEMA).parquet(f"{stage}/winners")
         # Rows of the batch's ids (original copies or an earlier winner)
         # give way to the id's current winner; other rows stay.
@@ -134,7 +144,9 @@ class FeedUpsert:
         target = kept.select(*TIMESHEETS.columns, BUCKET).unionByName(
             replaced.select(*TIMESHEETS.columns, BUCKET)
         )
-        target.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{stage}/target")
+        target.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
+            f"{stage}/target"
+        )
         _touch(self.spark, f"{stage}/_STAGED")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
