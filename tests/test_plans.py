@@ -44,3 +44,21 @@ def test_scans_prune_columns(spark, small_dir):
 def test_join_keys_filter_at_scan(spark, small_dir):
     plan = _plan(hr.employee_project_summary(spark, small_dir))
     assert "PushedFilters: [IsNotNull(employee_id)" in plan or "IsNotNull(employee_id)" in plan
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, small_dir):
+    # Distinct employees per project: first per (project, employee), then
+    # per project, each with a partial aggregate before its exchange.
+    plan = _plan(hr.project_hours_total(spark, small_dir))
+    assert "keys=[project_id#" in plan and "partial_count(1)" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    # The salary report reduces history to one row per employee before joining.
+    plan = _plan(hr.department_salary_avg(spark, small_dir))
+    first_join = plan.index("HashJoin")
+    assert "partial_sum(new_salary" in plan[first_join:]
+
+
+def test_deploy_numbering_has_no_window_over_rows(spark, small_dir):
+    plan = _plan(corpus.deploy_order_by_category(spark, small_dir))
+    assert "rangepartitioning" in plan
+    assert "row_number" not in plan
