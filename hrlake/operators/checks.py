@@ -110,3 +110,36 @@ def conformance_report(tables: dict[str, DataFrame]) -> DataFrame:
                 )
             )
     return reduce(DataFrame.unionByName, parts)
+
+
+def hours_out_of_range(timesheets: DataFrame, low: float = 0.0, high: float = 24.0) -> DataFrame:
+    """Timesheet rows whose hours are negative or more than a day holds.
+
+    NULL hours are not judged here (the NOT NULL checks cover them).
+    Zero hours pass: an entry may record no time.
+    """
+    h = F.col("hours_worked")
+    return timesheets.where(h.isNotNull() & ((h < F.lit(low)) | (h > F.lit(high))))
+
+
+def changes_before_join(salary_history: DataFrame, employees: DataFrame) -> DataFrame:
+    """Salary changes dated before the employee first joined.
+
+    An employee listed several times (re-hires) is compared with the
+    earliest of their join dates, reduced to one row per employee before
+    the join, so a repeated key neither multiplies nor drops history rows.
+    Rows without a change date, employee or known join date are not judged.
+    """
+    first_join = (
+        employees.where(F.col("employee_id").isNotNull() & F.col("join_date").isNotNull())
+        .groupBy("employee_id")
+        .agg(F.min("join_date").alias("first_join_date"))
+    )
+    dated = salary_history.where(
+        F.col("employee_id").isNotNull() & F.col("change_date").isNotNull()
+    )
+    return (
+        dated.join(first_join, "employee_id")
+        .where(F.col("change_date") < F.col("first_join_date"))
+        .select(*salary_history.columns, "first_join_date")
+    )

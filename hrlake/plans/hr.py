@@ -120,6 +120,14 @@ def timesheet_project_orphans(spark: SparkSession, root: str) -> DataFrame:
     return _orphans(spark, root, "timesheets", "projects", "project_id")
 
 
+def timesheet_hours_out_of_range(spark: SparkSession, root: str) -> DataFrame:
+    return checks.hours_out_of_range(read_table(spark, root, "timesheets"))
+
+
+def salary_changes_before_join(spark: SparkSession, root: str) -> DataFrame:
+    return checks.changes_before_join(*_tables(spark, root, "salary_history", "employees"))
+
+
 def hr_conformance_report(spark: SparkSession, root: str) -> DataFrame:
     return checks.conformance_report({n: read_table(spark, root, n) for n in HR_TABLES})
 

@@ -116,3 +116,30 @@ def test_conform_types_names_failing_columns(spark):
     assert [list(r["errors"]) for r in rows] == [
         [], ["project_id", "project_name", "budget"], [], []
     ]
+
+
+def test_hours_out_of_range_and_changes_before_join(spark):
+    from hrlake.schema import SALARY_HISTORY, TIMESHEETS
+
+    ts = spark.createDataFrame(
+        [(1, 1, 1, None, Decimal("-8.00")), (2, 1, 1, None, Decimal("0.00")),
+         (3, 1, 1, None, Decimal("24.00")), (4, 1, 1, None, Decimal("24.01")),
+         (5, 1, 1, None, None)],
+        TIMESHEETS.schema,
+    )
+    assert sorted(r[0] for r in checks.hours_out_of_range(ts).collect()) == [1, 4]
+    employees = spark.createDataFrame(
+        [(7, "A", "B", 1, date(2020, 1, 1)), (7, "A", "B", 2, date(2022, 1, 1)),
+         (8, "C", "D", 1, None)],
+        EMPLOYEES.schema,
+    )
+    salary = spark.createDataFrame(
+        [(1, 7, date(2019, 12, 31), None, Decimal("1.00")),
+         (2, 7, date(2021, 1, 1), None, Decimal("1.00")),
+         (3, 8, date(2000, 1, 1), None, Decimal("1.00")),
+         (4, 7, None, None, Decimal("1.00"))],
+        SALARY_HISTORY.schema,
+    )
+    got = [(r["entry_id"], r["first_join_date"]) for r in
+           checks.changes_before_join(salary, employees).collect()]
+    assert got == [(1, date(2020, 1, 1))]
