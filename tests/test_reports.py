@@ -159,3 +159,24 @@ def test_salary_quantiles(spark):
     assert [(r["department_name"], r["n_salaries"], r["p50"], r["p90"]) for r in row] == [
         ("Eng", 100, D("50.00"), D("90.00"))
     ]
+
+
+def test_summary_has_one_row_per_timesheet_when_keys_hold(spark, small_dir):
+    from pyspark.sql import Window
+
+    from hrlake.sources.tables import read_table
+
+    def one_per_key(df, key):
+        w = Window.partitionBy(key).orderBy(*df.columns)
+        return df.where(F.col(key).isNotNull()).withColumn("_r", F.row_number().over(w)).where(
+            "_r = 1"
+        ).drop("_r")
+
+    e = one_per_key(read_table(spark, small_dir, "employees"), "employee_id")
+    p = one_per_key(read_table(spark, small_dir, "projects"), "project_id")
+    t = (
+        read_table(spark, small_dir, "timesheets")
+        .join(e.select("employee_id"), "employee_id", "left_semi")
+        .join(p.select("project_id"), "project_id", "left_semi")
+    )
+    assert hr.employee_project_summary(t, e, p).count() == t.count()
