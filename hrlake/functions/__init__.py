@@ -1 +1 @@
-"""functions."""
+"""Column expressions for text: stripping, splitting, keyword casing, termination."""

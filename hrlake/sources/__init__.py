@@ -1 +1 @@
-"""sources."""
+"""Table, stream and file-folder reads and writes with declared schemas."""

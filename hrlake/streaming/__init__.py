@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming jobs: checkpointed, exactly-once, restartable."""
