@@ -312,6 +312,15 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     )
 
 
+def _whole_characters(kept: pa.Array) -> pa.Array:
+    return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
+
+
+def whole_characters(kept: Column) -> Column:
+    """Remaining bytes as text, without characters of which only a part is left."""
+    return F.arrow_udf(_whole_characters, "string")(kept)
+
+
 def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Removed bytes and a digest of what stays of each text in the documents table."""
     return drop_repeated_passages(read_corpus(spark, tables, "documents")).select(
