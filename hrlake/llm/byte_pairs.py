@@ -22,37 +22,35 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrlake.llm.staging import read_corpus
+from hrlake.llm.staging import read_corpus, text_slices
 
 # How texts are split into words before merging; published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters whose words are looked up together, and words a process remembers.
-CHARS_AT_ONCE = 8_000_000
-REMEMBERED = 600_000
+CHARS_AT_ONCE = 5_000_000
+REMEMBERED = 400_000
 # A recursive query keeps the rows of all its rounds, so long words take several queries.
 ROUNDS_AT_ONCE = 64
 
 MERGE_WORDS = f"""
 WITH RECURSIVE state AS (
     SELECT word, pos, token, 0 AS round FROM tokens
-    UNION ALL
-    SELECT word, pos, CASE WHEN chosen THEN merged ELSE token END, round + 1
-    FROM (
-        SELECT *, lag(chosen, 1, false) OVER (PARTITION BY word ORDER BY pos) AS taken
-        FROM (
-            SELECT *, priority = min(priority) OVER (PARTITION BY word) AS chosen,
-                min(priority) OVER (PARTITION BY word) IS NOT NULL AS merges_left
-            FROM (
-                SELECT s.*, merged, merged::BIGINT * 4294967296 + pos AS priority
-                FROM (
-                    SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS follower
-                    FROM state WHERE round < {ROUNDS_AT_ONCE}
-                ) s LEFT JOIN merges ON first = token AND second = follower
-            )
+    UNION ALL (
+        WITH pairs AS (
+            SELECT *, lead(token) OVER following AS follower, lead(pos) OVER following AS next
+            FROM state WHERE round < {ROUNDS_AT_ONCE}
+            WINDOW following AS (PARTITION BY word ORDER BY pos)
+        ), ranked AS (
+            SELECT word, pos, next, merged, merged::BIGINT * 4294967296 + pos AS priority
+            FROM pairs JOIN merges ON first = token AND second = follower
+        ), chosen AS (
+            SELECT word AS of, arg_min(pos, priority) AS kept, arg_min(next, priority) AS taken, min(merged) AS merged
+            FROM ranked GROUP BY word
         )
-        WHERE merges_left
+        SELECT word, pos, CASE WHEN pos = kept THEN merged ELSE token END, round + 1
+        FROM state JOIN chosen ON word = of
+        WHERE pos <> taken
     )
-    WHERE taken IS NOT TRUE
 )
 SELECT word, pos, token, round FROM state
 QUALIFY round = max(round) OVER (PARTITION BY word)
@@ -133,12 +131,14 @@ class BytePairs:
         """Ids (little-endian unsigned 32-bit) of each text and their decoded bytes."""
         split = [self.split.findall(t) for t in texts]
         distinct = set(chain.from_iterable(split))
-        if len(self.known) + len(distinct) > REMEMBERED:
-            self.known.clear()
-        self.learn(list(distinct - self.known.keys()))
+        new = list(distinct - self.known.keys())
+        self.learn(new)
         for words in split:
             parts = [self.known[w] for w in words]
             yield b"".join([ids for ids, _ in parts]), b"".join([text for _, text in parts])
+        if len(self.known) > REMEMBERED:  # the frequent words came first and stay
+            for word in new:
+                del self.known[word]
 
 
 @lru_cache(maxsize=1)
@@ -147,23 +147,12 @@ def byte_pairs(rank_file: bytes) -> BytePairs:
     return BytePairs(rank_file)
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
-    part, chars = [], 0
-    for text in texts:
-        part.append(text)
-        chars += len(text)
-        if chars >= CHARS_AT_ONCE:
-            yield part
-            part, chars = [], 0
-    yield part
-
-
 def _encoded(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.RecordBatch]:
     vocabulary = byte_pairs(rank_file)
     for batch in batches:
         done = 0
-        for texts in _slices([t.as_py() or "" for t in batch["text"]]):
-            ids, decoded = zip(*vocabulary.encode(texts)) if texts else ((), ())
+        for texts in text_slices([t.as_py() or "" for t in batch["text"]], CHARS_AT_ONCE):
+            ids, decoded = zip(*vocabulary.encode(texts))
             yield pa.record_batch(
                 [batch["doc_id"].slice(done, len(texts)), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())],
                 names=["doc_id", "ids", "decoded"],

@@ -19,10 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hrlake.llm.spaced_encoder import read_tokenizer, spaced_encoder
+from hrlake.llm.spaced_encoder import ID_BYTES, read_tokenizer, spaced_encoder
 from hrlake.llm.staging import read_corpus, staged
 
-ID_BYTES = 4
+# Encoded bytes that a task hands over at a time.
+BYTES_AT_ONCE = 4_000_000
 
 
 class Placement(NamedTuple):
@@ -94,22 +95,32 @@ def _blocks(
     """Encoded blocks, numbered within their length and task."""
     encoder, end, step = spaced_encoder(tokenizer_json), np.array([end_id], "<u4").tobytes(), capacity * ID_BYTES
     task, ranks = TaskContext.get().partitionId(), Counter()
+    rows: list[tuple] = []
+
+    def handed_over(batch: pa.RecordBatch) -> pa.RecordBatch:
+        doc, *columns, blocks = zip(*rows)
+        rows.clear()
+        return pa.record_batch(
+            [batch["doc_id"].take(pa.array(doc)), *(pa.array(c, pa.int64()) for c in columns)]
+            + [pa.array([task] * len(doc), pa.int32()), pa.array(blocks, pa.binary())],
+            names=["doc_id", "doc_tokens", "start", "block_length", "task_rank", "task", "ids"],
+        )
+
     for batch in batches:
-        rows = []
-        for doc, text in enumerate(batch["text"]):
-            ids = encoder.ids(text.as_py() or "") + end
+        size = 0
+        for doc, ids in enumerate(encoder.encode([t or "" for t in batch["text"].to_pylist()])):
+            ids += end
             for start in range(0, len(ids), step):
                 block = ids[start : start + step]
                 length = len(block) // ID_BYTES
                 rows.append((doc, len(ids) // ID_BYTES, start // ID_BYTES, length, ranks[length], block))
                 ranks[length] += 1
+            size += len(ids)
+            if size >= BYTES_AT_ONCE:
+                yield handed_over(batch)
+                size = 0
         if rows:
-            doc, *columns, blocks = zip(*rows)
-            yield pa.record_batch(
-                [batch["doc_id"].take(pa.array(doc)), *(pa.array(c, pa.int64()) for c in columns)]
-                + [pa.array([task] * len(rows), pa.int32()), pa.array(blocks, pa.binary())],
-                names=["doc_id", "doc_tokens", "start", "block_length", "task_rank", "task", "ids"],
-            )
+            yield handed_over(batch)
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, capacity: int = 2048) -> DataFrame:

@@ -9,17 +9,26 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
+from hrlake.llm.staging import text_slices
+
+ID_BYTES = 4
+
 # Where a new word begins. Python counts a few more characters as white space
 # than tokenizers do, which only leaves some stretches longer.
 WORD_START = re.compile(r" (?=\S)")
-# Distinct words a process remembers, about 200 bytes each.
-REMEMBERED = 1_000_000
+LOOSE_SPACE = re.compile(r" (?!\S)")
+# Characters whose words are looked up together, and words a process remembers.
+CHARS_AT_ONCE = 2_000_000
+REMEMBERED = 400_000
+WORDS_AT_ONCE = 1000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -27,41 +36,49 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-class _Encoded(dict):
-    """What each word encodes to when it follows a space."""
-
-    def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, word: str):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = value = self.encode(" " + word)
-        return value
+def _words(text: str) -> list[str]:
+    """The stretch before the first word start, and those after each."""
+    return WORD_START.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
 
 
 class SpacedEncoder:
+    """Encodes texts with one tokenizer; ids are little-endian unsigned 32-bit integers."""
+
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.counts = _Encoded(self._count)
-        self.words = _Encoded(self._ids)
-
-    def _count(self, text: str) -> int:
-        return len(self.tokenizer.encode(text, add_special_tokens=False))
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def count(self, text: str) -> int:
-        first, *words = WORD_START.split(text)
-        return self._count(first) + sum(map(self.counts.__getitem__, words))
-
-    def ids(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        first, *words = WORD_START.split(text)
-        return self._ids(first) + b"".join(map(self.words.__getitem__, words))
+        self.known: dict[str, bytes] = {}
+        self.after_letters = dict(zip(".,", self._encode([".", ","])))
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        for i in range(0, len(texts), WORDS_AT_ONCE):
+            for found in self.tokenizer.encode_batch_fast(texts[i : i + WORDS_AT_ONCE], add_special_tokens=False):
+                yield array("I", found.ids).tobytes()
+
+    def _learn(self, words: set[str]) -> set[str]:
+        """Add words, which all follow a space; returns those that were new.
+
+        A full stop or comma after letters is a token of its own, so such a word
+        takes its ids from the letters.
+        """
+        new = words - self.known.keys()
+        ended = {w for w in new if w[-1:] in self.after_letters and w[:-1].isalpha()}
+        plain = list((new - ended) | ({w[:-1] for w in ended} - self.known.keys()))
+        self.known.update(zip(plain, self._encode([" " + w for w in plain])))
+        self.known.update((w, self.known[w[:-1]] + self.after_letters[w[-1]]) for w in ended)
+        return new.union(plain)
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        for part in text_slices(texts, CHARS_AT_ONCE):
+            split = [_words(t) for t in part]
+            starts = self._encode([words[0] for words in split])
+            new = self._learn(set(chain.from_iterable(islice(words, 1, None) for words in split)))
+            for start, words in zip(starts, split):
+                yield start + b"".join(map(self.known.__getitem__, islice(words, 1, None)))
+            if len(self.known) > REMEMBERED:  # the frequent words came first and stay
+                for word in new:
+                    del self.known[word]
 
 
 @lru_cache(maxsize=2)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.session import job_folder
@@ -21,3 +23,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = job_folder(df.sparkSession, name, fresh=True)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_slices(texts: list[str], chars: int) -> Iterator[list[str]]:
+    """Texts in order, in lists of about so many characters."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= chars:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
