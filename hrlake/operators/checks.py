@@ -112,14 +112,47 @@ def conformance_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows behind every count of the conformance report.
+
+    One row per violating table row, check and column, with the row's key and
+    its columns as text. A duplicate key gives all its rows.
+    """
+    parts: list[DataFrame] = []
+    for name, spec in HR_TABLES.items():
+        df = tables[name]
+
+        def found(rows: DataFrame, check: str, column: str, name=name, spec=spec) -> DataFrame:
+            values = F.array(*(F.col(f.name).cast("string") for f in spec.schema.fields))
+            return rows.select(
+                F.lit(name).alias("table_name"),
+                F.lit(check).alias("check_name"),
+                F.lit(column).alias("column_name"),
+                F.col(spec.key).alias("row_key"),
+                values.alias("row_values"),
+            )
+
+        parts.append(found(null_keys(df, spec), "null_key", spec.key))
+        repeated = df.join(duplicate_keys(df, spec.key).select(spec.key), spec.key, "left_semi")
+        parts.append(found(repeated, "duplicate_key", spec.key))
+        parts += [found(too_long(df, c, limit), "too_long", c) for c, limit in spec.lengths.items()]
+        for fk in spec.foreign_keys:
+            lost = orphans(df, tables[fk.parent], fk.column, fk.parent_column)
+            parts.append(found(lost, "orphan", fk.column))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def hours_out_of_range(timesheets: DataFrame, low: float = 0.0, high: float = 24.0) -> DataFrame:
     """Timesheet rows whose hours are negative or more than a day holds.
 
     NULL hours are not judged here (the NOT NULL checks cover them).
     Zero hours pass: an entry may record no time.
     """
-    h = F.col("hours_worked")
-    return timesheets.where(h.isNotNull() & ((h < F.lit(low)) | (h > F.lit(high))))
+    h, kind = F.col("hours_worked"), timesheets.schema["hours_worked"].dataType
+    # Limits of the column's own type, so that the filter reaches the scan.
+    return timesheets.where(
+        h.isNotNull() & ((h < F.lit(low).cast(kind)) | (h > F.lit(high).cast(kind)))
+    )
 
 
 def changes_before_join(salary_history: DataFrame, employees: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 A view script defines a view (CREATE [OR REPLACE] VIEW name) and reads
 the objects named after FROM and JOIN, once comments and string literals
-are removed. Names are compared by their last dotted part, upper-cased
-and unquoted. A view reading only tables (or unknown names) has depth 1;
-otherwise its depth is one more than the deepest view it reads. Depths
-are relaxed with one join and aggregation per round until no depth
-changes; views on a cycle never settle and are reported with NULL depth.
+are removed, comma lists included. Names are compared upper-cased and
+unquoted; parts a name leaves out are those of the reading view's own name, or
+else of its folder. A view with neither reads a bare name as the only view so
+called. A view reading only tables (or unknown names) has depth 1;
+otherwise its depth is one more than the deepest view it reads. Each round
+settles the views whose reads are all settled. When a round settles none,
+the rest lie on or behind a cycle and are reported with NULL depth.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from hrlake.session import ensure_checkpoint_dir
 
 _NAME = r'"?[\p{L}\p{N}_$]+"?(?:\s*\.\s*"?[\p{L}\p{N}_$]+"?)*'
 _DEFINES_RE = rf"(?i)\bcreate\s+(?:or\s+replace\s+)?(?:secure\s+|materialized\s+)?view\s+(?:if\s+not\s+exists\s+)?({_NAME})"
-_READS_RE = rf"(?i)\b(?:from|join)\s+({_NAME})"
+_ALIASED = rf"{_NAME}(?:\s+(?:as\s+)?(?!(?:join|inner|left|right|full|cross|natural)\b)[\p{{L}}_][\p{{L}}\p{{N}}_$]*)?"
+_READS_RE = rf"(?i)\b(?:from|join)\s+({_ALIASED}(?:\s*,\s*{_ALIASED})*)"
 
 
 def code_only(text: Column) -> Column:
@@ -34,79 +37,89 @@ def code_only(text: Column) -> Column:
     return F.array_join(kept, "")
 
 
-def object_key(name: Column) -> Column:
-    """Last dotted part, unquoted and upper-cased."""
-    return F.upper(F.regexp_replace(F.element_at(F.split(name, r"\."), -1), r'[\s"]', ""))
+def object_parts(name: Column) -> Column:
+    """Dotted parts of a name or an aliased name, unquoted and upper-cased."""
+    bare = F.regexp_extract(name, rf"^\s*({_NAME})", 1)
+    return F.split(F.upper(F.regexp_replace(bare, r'[\s"]', "")), r"\.")
+
+
+def full_name(parts: Column, home: Column) -> Column:
+    """Database, schema and name; missing parts come from ``home``."""
+    missing = F.greatest(F.lit(3) - F.size(parts), F.lit(0))
+    return F.array_join(F.concat(F.slice(home, F.lit(1), missing), parts), ".")
 
 
 def view_references(script_files: DataFrame) -> DataFrame:
-    """One row per view script: path, view name and the names it reads."""
+    """One row per view script: path, view name and the full names it reads."""
     code = code_only(F.col("sql_text"))
-    defined = F.regexp_extract(code, _DEFINES_RE, 1)
-    reads = F.regexp_extract_all(code, F.lit(_READS_RE), 1)
-    return (
-        script_files.select("path", defined.alias("defined"), reads.alias("reads"))
-        .where(F.col("defined") != "")
-        .select(
-            "path",
-            object_key(F.col("defined")).alias("view_name"),
-            F.array_distinct(F.transform("reads", object_key)).alias("reads"),
-        )
+    folders = F.split(F.upper("path"), "/")
+    folder = F.when(F.size(folders) >= 4, F.slice(folders, 1, 2)).otherwise(F.array(F.lit(""), F.lit("")))
+    named = script_files.select(
+        "path",
+        object_parts(F.regexp_extract(code, _DEFINES_RE, 1)).alias("parts"),
+        F.flatten(
+            F.transform(F.regexp_extract_all(code, F.lit(_READS_RE), 1), lambda x: F.split(x, ","))
+        ).alias("reads"),
+        folder.alias("folder"),
+    ).where(F.element_at("parts", -1) != "")
+    own = named.select(
+        "path", "reads", F.element_at("parts", -1).alias("view_name"), full_name(F.col("parts"), F.col("folder")).alias("view")
+    )
+    return own.select(
+        "path",
+        "view_name",
+        "view",
+        F.array_distinct(
+            F.transform("reads", lambda x: full_name(object_parts(x), F.split("view", r"\.")))
+        ).alias("reads"),
     )
 
 
-def view_dependency_order(
-    spark: SparkSession, script_files: DataFrame, max_rounds: int | None = None
-) -> DataFrame:
-    """path, view_name, n_view_reads, depth (NULL on a cycle).
+def view_dependency_order(spark: SparkSession, script_files: DataFrame) -> DataFrame:
+    """path, view_name, n_view_reads, depth (NULL on or behind a cycle).
 
-    Each round is a distributed join of the view-to-view edges with the
-    current depths; the loop stops when a round changes nothing, after at
-    most one round per view. Depths are checkpointed every round to keep
-    the plan short.
+    A round joins the open reads with the views the last round settled, so
+    there are as many rounds as levels. Tables are checkpointed every round
+    to keep the plan short.
     """
     ensure_checkpoint_dir(spark)
-    scripts = view_references(script_files)
-    views = scripts.select("view_name").distinct()
-    edges = (
-        scripts.select("view_name", F.explode("reads").alias("ref"))
-        .where(F.col("ref") != F.col("view_name"))
-        .join(views.select(F.col("view_name").alias("ref")), "ref", "left_semi")
+    scripts = view_references(script_files).checkpoint()
+    views = scripts.select("view").distinct()
+    named = F.substring_index("ref", ".", -1)
+    only = (
+        views.groupBy(F.substring_index("view", ".", -1).alias("name"))
+        .agg(F.min("view").alias("only"), F.count(F.lit(1)).alias("n"))
+        .where("n = 1")
+    )
+    reads = (
+        scripts.select("view", F.explode("reads").alias("ref"))
+        .withColumn("name", F.when(F.startswith("ref", F.lit("..")), named))
+        .join(only, "name", "left")
+        .select("view", F.coalesce("only", "ref").alias("ref"))
+        .where(F.col("ref") != F.col("view"))
+        .join(views.select(F.col("view").alias("ref")), "ref", "left_semi")
         .distinct()
         .checkpoint()
     )
-    depth = views.withColumn("depth", F.lit(1)).checkpoint()
-    n_views = depth.count()
-    limit = max_rounds if max_rounds is not None else n_views + 1
-    rounds = 0
-    while rounds < limit:
-        nxt = (
-            edges.join(depth.select(F.col("view_name").alias("ref"), F.col("depth").alias("d")), "ref")
-            .groupBy("view_name")
-            .agg((F.max("d") + 1).alias("via"))
-        )
-        new_depth = (
-            depth.join(nxt, "view_name", "left")
-            .select("view_name", F.greatest("depth", F.coalesce("via", F.lit(1))).alias("depth"))
-            .checkpoint()
-        )
-        changed = new_depth.join(depth.withColumnRenamed("depth", "old"), "view_name").where(
-            F.col("depth") != F.col("old")
-        ).count()
-        depth = new_depth
-        rounds += 1
-        if changed == 0:
+    level = 1
+    settled = views.join(reads, "view", "left_anti").withColumn("depth", F.lit(level)).checkpoint()
+    waiting = reads
+    while True:
+        # Reads still open after this level; views left without any are next.
+        rest = waiting.join(
+            settled.where(F.col("depth") == level).select(F.col("view").alias("ref")), "ref", "left_anti"
+        ).checkpoint()
+        level += 1
+        ready = waiting.select("view").distinct().join(rest, "view", "left_anti")
+        ready = ready.withColumn("depth", F.lit(level)).checkpoint()
+        if ready.isEmpty():
             break
-    settled = F.when(F.col("depth") <= F.lit(n_views), F.col("depth"))
-    out_edges = edges.groupBy("view_name").agg(F.count(F.lit(1)).alias("n_view_reads"))
+        settled, waiting = settled.unionByName(ready).checkpoint(), rest
+    counts = reads.groupBy("view").agg(F.count(F.lit(1)).alias("n_view_reads"))
     return (
-        scripts.select("path", "view_name")
-        .join(depth, "view_name")
-        .join(out_edges, "view_name", "left")
+        scripts.join(settled, "view", "left")
+        .join(counts, "view", "left")
         .select(
-            "path",
-            "view_name",
-            F.coalesce("n_view_reads", F.lit(0)).alias("n_view_reads"),
-            settled.alias("depth"),
+            "path", "view_name", F.coalesce("n_view_reads", F.lit(0)).alias("n_view_reads"), "depth"
         )
     )

@@ -60,24 +60,30 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
 
 def conform_lines(feed: DataFrame) -> DataFrame:
     """Typed timesheet columns plus ``errors``, keeping the raw text in
-    ``raw_<column>`` columns. Works on a batch or a streaming DataFrame."""
-    stripped = {c: blank_to_null(F.col(c)) for c in TIMESHEET_COLUMNS}
-    typed = {c: _PARSERS[c](stripped[c]) for c in TIMESHEET_COLUMNS}
+    ``raw_<column>`` columns. Works on a batch or a streaming DataFrame.
+
+    Values are stripped, typed and judged in one select each, so that no
+    step is worked out again for every place that uses it."""
+    line = ["source_file", "line_in_file", "loaded_at"]
+    raw = [f"raw_{c}" for c in TIMESHEET_COLUMNS]
+    stripped = feed.select(
+        *line,
+        *[F.col(c).alias(r) for c, r in zip(TIMESHEET_COLUMNS, raw)],
+        *[blank_to_null(F.col(c)).alias(f"text_{c}") for c in TIMESHEET_COLUMNS],
+    )
+    typed = stripped.select(
+        "*", *[_PARSERS[c](F.col(f"text_{c}")).alias(c) for c in TIMESHEET_COLUMNS]
+    )
     failed = [
         F.when(
-            (stripped[c].isNotNull() & typed[c].isNull())
-            | (F.lit(c == "timesheet_id") & stripped[c].isNull()),
+            (F.col(f"text_{c}").isNotNull() & F.col(c).isNull())
+            | (F.lit(c == "timesheet_id") & F.col(f"text_{c}").isNull()),
             F.lit(c),
         )
         for c in TIMESHEET_COLUMNS
     ]
-    return feed.select(
-        "source_file",
-        "line_in_file",
-        "loaded_at",
-        *[typed[c].alias(c) for c in TIMESHEET_COLUMNS],
-        F.array_compact(F.array(*failed)).alias("errors"),
-        *[F.col(c).alias(f"raw_{c}") for c in TIMESHEET_COLUMNS],
+    return typed.select(
+        *line, *TIMESHEET_COLUMNS, F.array_compact(F.array(*failed)).alias("errors"), *raw
     )
 
 

@@ -204,17 +204,17 @@ def salary_quantiles_by_department(
 
 
 def approx_distinct_employees_per_project(
-    timesheets: DataFrame, rsd: float = 0.01
+    timesheets: DataFrame,
 ) -> DataFrame:
-    """Estimated distinct employees per project (HyperLogLog++).
+    """Estimated distinct employees per project, by theta sketches.
 
-    With rsd=0.01 the sketch is exact for small counts and within a few
-    percent otherwise; sketches merge map-side, so the hot project is
+    A sketch keeps up to 4,096 hashes, so smaller counts are exact and larger
+    ones within a few percent. Sketches merge map-side, so the hot project is
     not gathered into one task.
     """
     return (
         timesheets.where(F.col("project_id").isNotNull())
         .groupBy("project_id")
-        .agg(F.approx_count_distinct("employee_id", rsd).alias("n_employees"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("employee_id")).alias("n_employees"))
     )
 

@@ -24,6 +24,7 @@ from hrlake.functions.text import (
     split_statements,
     strip_ws,
 )
+from hrlake.session import ensure_checkpoint_dir
 
 # Deploy categories in deploy order; a path belongs to the first whose word
 # occurs anywhere in the upper-cased path.
@@ -108,13 +109,17 @@ def sequence_rows(df: DataFrame, order: list[str], name: str) -> DataFrame:
     Rows are range-partitioned and sorted by ``order``, then given
     monotonically_increasing_id, which encodes (partition, position). Each
     partition's row count gives its offset, so every task numbers its own
-    rows; only the per-partition counts are gathered and broadcast.
+    rows; only the per-partition counts are gathered and broadcast. The
+    sorted rows are stored first: counts and rows must come from one and
+    the same partitioning, and a second sort may cut the ranges elsewhere.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ids = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_id", 33))
+        .checkpoint()
     )
     counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -237,3 +242,20 @@ def normalized_statements(script_files: DataFrame) -> DataFrame:
     return script_statements(script_files).select(
         "path", "stmt_no", normalize_keywords(F.col("stmt")).alias("stmt"), "is_block"
     )
+
+
+def identical_scripts(script_files: DataFrame) -> DataFrame:
+    """Scripts whose text another script has too, with their group's first path.
+
+    Line ends are read as LF; otherwise texts are compared exactly. One row per
+    copy, so a group of any size stays linear.
+    """
+    scripts = script_files.select(
+        "path", F.sha2(normalize_newlines(F.col("sql_text")), 256).alias("digest")
+    )
+    groups = (
+        scripts.groupBy("digest")
+        .agg(F.min("path").alias("first_path"), F.count(F.lit(1)).alias("n_scripts"))
+        .where("n_scripts > 1")
+    )
+    return scripts.join(groups, "digest").select("path", "first_path", "n_scripts")

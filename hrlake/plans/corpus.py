@@ -124,3 +124,8 @@ def skipped_ddl_objects(spark: SparkSession, root: str) -> DataFrame:
     return ddl.skipped_objects(_t(spark, root, "catalog_objects")).select(
         *ddl.OBJECT_COLUMNS, "qualified_name", "path"
     )
+
+
+def identical_scripts(spark: SparkSession, root: str) -> DataFrame:
+    """Scripts that are copies of each other, named by their group's first path."""
+    return statements.identical_scripts(_t(spark, root, "script_files"))

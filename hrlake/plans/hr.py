@@ -20,21 +20,17 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def department_salary_avg(spark: SparkSession, root: str) -> DataFrame:
-    """Mean recorded new salary per department name; also registered as
-    the view department_salary_avg."""
-    df = ops.department_salary_avg(
+    """Mean recorded new salary per department name."""
+    return ops.department_salary_avg(
         *_tables(spark, root, "salary_history", "employees", "departments")
     )
-    df.createOrReplaceTempView("department_salary_avg")
-    return df
 
 
 def employee_project_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Timesheet rows with employee and project names; also registered as
-    the view employee_project_summary."""
-    df = ops.employee_project_summary(*_tables(spark, root, "timesheets", "employees", "projects"))
-    df.createOrReplaceTempView("employee_project_summary")
-    return df
+    """Timesheet rows with employee and project names."""
+    return ops.employee_project_summary(
+        *_tables(spark, root, "timesheets", "employees", "projects")
+    )
 
 
 def clean_department_salary_avg(spark: SparkSession, root: str) -> DataFrame:
@@ -132,6 +128,11 @@ def hr_conformance_report(spark: SparkSession, root: str) -> DataFrame:
     return checks.conformance_report({n: read_table(spark, root, n) for n in HR_TABLES})
 
 
+def hr_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that break a declared constraint, one per check and column."""
+    return checks.constraint_violations(dict(zip(HR_TABLES, _tables(spark, root, *HR_TABLES))))
+
+
 def scan_hr_table(spark: SparkSession, root: str, name: str = "timesheets") -> DataFrame:
     """Every row of a named HR table, read through the session catalog."""
     if name not in HR_TABLES:

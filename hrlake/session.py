@@ -28,26 +28,9 @@ RECOMMENDED_CONF = {
 }
 
 
-LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def size_listing_parallelism(spark: SparkSession) -> None:
-    """Cap parallel file listing at the cores the cluster has.
-
-    A file stream hands each micro-batch an explicit list of new files,
-    and Spark lists long path lists with a job of up to 10,000 tasks; a
-    task per few files costs more than the listing itself when there are
-    fewer cores than that. The cap never exceeds the current setting.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    current = int(spark.conf.get(LISTING_PARALLELISM, "10000"))
-    spark.conf.set(LISTING_PARALLELISM, str(min(current, max(8, cores))))
-
-
 def apply_recommended_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
-    size_listing_parallelism(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

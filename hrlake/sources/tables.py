@@ -31,14 +31,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def register_sources(spark: SparkSession, root: str, names=None) -> None:
     """Expose source tables as temporary views named after the tables.
 
-    The views are defined by path, not by a DataFrame, so a view always
-    reads the files present when it is queried.
+    Each view is SQL text over the table's path, so the files are listed
+    anew whenever it is queried and current rows are read.
     """
     for name in names or SOURCE_SCHEMAS:
-        ddl = SOURCE_SCHEMAS[name].toDDL()
+        columns = ", ".join(
+            f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in SOURCE_SCHEMAS[name].fields
+        )
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW `{name}` ({ddl}) USING parquet "
-            f"OPTIONS (path '{source_path(root, name)}')"
+            f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS "
+            f"SELECT {columns} FROM parquet.`{source_path(root, name)}`"
         )
 
 

@@ -60,5 +60,6 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, small_dir):
 
 def test_deploy_numbering_has_no_window_over_rows(spark, small_dir):
     plan = _plan(corpus.deploy_order_by_category(spark, small_dir))
-    assert "rangepartitioning" in plan
+    # The range-sorted rows are stored, and the numbering starts from them.
+    assert "Scan ExistingRDD" in plan
     assert "row_number" not in plan
