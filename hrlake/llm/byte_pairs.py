@@ -27,8 +27,8 @@ from hrlake.llm.staging import read_corpus, text_slices
 # How texts are split into words before merging; published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters whose words are looked up together, and words a process remembers.
-CHARS_AT_ONCE = 5_000_000
-REMEMBERED = 400_000
+CHARS_AT_ONCE = 4_000_000
+REMEMBERED = 300_000
 # A recursive query keeps the rows of all its rounds, so long words take several queries.
 ROUNDS_AT_ONCE = 64
 

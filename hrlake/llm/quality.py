@@ -87,7 +87,7 @@ class _WordWeights(dict):
         self.terms = terms
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= 500_000:
+        if len(self) >= 150_000:
             self.clear()
         self[word] = weight = max((self.terms.get(t, 0.0) for t in _terms(word)), default=0.0)
         return weight
@@ -130,6 +130,7 @@ def _features(batches: Iterator[pa.RecordBatch], terms: tuple) -> Iterator[pa.Re
             [*(batch.column(i) for i in keep), pa.array(rows, pa.list_(pa.float64()))],
             names=[*(batch.schema.names[i] for i in keep), "features"],
         )
+    weights.clear()  # the process may do other work next
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> list[float]:

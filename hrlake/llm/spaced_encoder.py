@@ -26,8 +26,8 @@ ID_BYTES = 4
 WORD_START = re.compile(r" (?=\S)")
 LOOSE_SPACE = re.compile(r" (?!\S)")
 # Characters whose words are looked up together, and words a process remembers.
-CHARS_AT_ONCE = 2_000_000
-REMEMBERED = 400_000
+CHARS_AT_ONCE = 4_000_000
+REMEMBERED = 500_000
 WORDS_AT_ONCE = 1000
 
 
