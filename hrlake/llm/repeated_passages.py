@@ -28,7 +28,7 @@ from hrlake.llm.staging import read_corpus, staged
 WINDOW, ANCHOR = 400, 128
 CHOICES = WINDOW - ANCHOR + 1  # anchors a window can have
 # Bytes hashed at once; longer texts are cut into overlapping segments.
-BYTES_AT_ONCE = 1 << 19
+BYTES_AT_ONCE = 1 << 17
 # An anchor with more distinct spans has its windows counted by Spark, not in one task.
 SPANS_PER_TASK = 1024
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
