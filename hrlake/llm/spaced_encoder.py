@@ -7,24 +7,29 @@ such spaces, one after another, and repeated stretches need no second encoding.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from hrlake.llm.staging import text_slices
 
 ID_BYTES = 4
 
-# Where a new word begins. Python counts a few more characters as white space
+# A space that begins no word. Python counts a few more characters as white space
 # than tokenizers do, which only leaves some stretches longer.
-WORD_START = re.compile(r" (?=\S)")
 LOOSE_SPACE = re.compile(r" (?!\S)")
+PRIVATE_CHARACTERS = range(0xE000, 0x110000)
+# Letters, and what follows them from an ASCII character on. Tokenizers start anew there.
+LETTERS_FIRST = re.compile(r"([^\W\d_]+)([\x00-\x7f].*)?", re.DOTALL)
 # Characters whose words are looked up together, and words a process remembers.
 CHARS_AT_ONCE = 4_000_000
 REMEMBERED = 500_000
@@ -36,49 +41,94 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-def _words(text: str) -> list[str]:
-    """The stretch before the first word start, and those after each."""
-    return WORD_START.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+def _stretches(texts: list[str]) -> tuple[list[str], np.ndarray, pa.DictionaryArray]:
+    """Each text up to its first word start, its number of further words, and all those words."""
+    held = next(c for c in map(chr, PRIVATE_CHARACTERS) if not any(c in t for t in texts))
+    split = pc.split_pattern(pa.array([LOOSE_SPACE.sub(held, t) for t in texts], pa.large_string()), " ")
+    offsets, words = split.offsets.to_numpy(), split.flatten()
+    follows = np.ones(len(words), bool)
+    follows[offsets[:-1]] = False
+    coded = words.filter(pa.array(follows)).dictionary_encode()
+    distinct = pa.array([w.replace(held, " ") for w in coded.dictionary.to_pylist()], pa.large_string())
+    starts = [w.replace(held, " ") for w in words.take(pa.array(offsets[:-1])).to_pylist()]
+    return starts, np.diff(offsets) - 1, pa.DictionaryArray.from_arrays(coded.indices, distinct)
 
 
 class SpacedEncoder:
     """Encodes texts with one tokenizer; ids are little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer_json: str):
+        # Spark runs a task per core already; more threads only contend for memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
-        self.after_letters = dict(zip(".,", self._encode([".", ","])))
+        # Tokens that end a word in vocabularies with a mark for it, or else begin one after a space.
+        self.suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.bounds_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.bounds_word[
+            [i for t, i in vocabulary.items() if (t.endswith(self.suffix) if self.suffix else t.startswith("\u0120"))]
+        ] = True
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for i in range(0, len(texts), WORDS_AT_ONCE):
             for found in self.tokenizer.encode_batch_fast(texts[i : i + WORDS_AT_ONCE], add_special_tokens=False):
                 yield array("I", found.ids).tobytes()
 
-    def _learn(self, words: set[str]) -> set[str]:
-        """Add words, which all follow a space; returns those that were new.
+    def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words made of letters alone, each after a space.
 
-        A full stop or comma after letters is a token of its own, so such a word
-        takes its ids from the letters.
+        Many go through the tokenizer as one text, which is cut where its tokens say
+        that a word ends. If it has more or fewer such places than words, they go singly.
         """
-        new = words - self.known.keys()
-        ended = {w for w in new if w[-1:] in self.after_letters and w[:-1].isalpha()}
-        plain = list((new - ended) | ({w[:-1] for w in ended} - self.known.keys()))
-        self.known.update(zip(plain, self._encode([" " + w for w in plain])))
-        self.known.update((w, self.known[w[:-1]] + self.after_letters[w[-1]]) for w in ended)
-        return new.union(plain)
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            part = [" " + w for w in words[i : i + WORDS_AT_ONCE]]
+            (found,) = self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            bounds = np.flatnonzero(self.bounds_word[ids])
+            if len(bounds) != len(part):
+                yield from self._encode(part)
+                continue
+            ends = (bounds + 1 if self.suffix else np.append(bounds[1:], len(ids))) * ID_BYTES
+            data, start = ids.tobytes(), 0
+            for end in ends.tolist():
+                yield data[start:end]
+                start = end
+
+    def _learn(self, words: list[str]) -> set[str]:
+        """Add words, which all follow a space; returns those that were new."""
+        new = {w for w in words if w not in self.known}
+        parts = {w: m.groups() for w in new if (m := LETTERS_FIRST.fullmatch(w)) and m[1].isalpha()}
+        letters = list({a for a, _ in parts.values()} - self.known.keys())
+        self.known.update(zip(letters, self._encode_letters(letters)))
+        rests = list({b for _, b in parts.values() if b})
+        after = dict(zip(rests, self._encode(rests)))
+        self.known.update((w, self.known[a] + after[b]) for w, (a, b) in parts.items() if b)
+        others = list(new - parts.keys())
+        self.known.update(zip(others, self._encode([" " + w for w in others])))
+        return new.union(letters)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for part in text_slices(texts, CHARS_AT_ONCE):
-            split = [_words(t) for t in part]
-            starts = self._encode([words[0] for words in split])
-            new = self._learn(set(chain.from_iterable(islice(words, 1, None) for words in split)))
-            for start, words in zip(starts, split):
-                yield start + b"".join(map(self.known.__getitem__, islice(words, 1, None)))
+            starts, counts, words = _stretches(part)
+            distinct = words.dictionary.to_pylist()
+            new = self._learn(distinct)
+            found = [self.known[w] for w in distinct]
             if len(self.known) > REMEMBERED:  # the frequent words came first and stay
                 for word in new:
                     del self.known[word]
+            # All words' ids in order: each takes its stretch of the distinct words' ids.
+            sizes = np.array([len(ids) // ID_BYTES for ids in found], np.int64)
+            word = words.indices.to_numpy()
+            size = sizes[word]
+            ends = np.cumsum(size)
+            shift = (np.cumsum(sizes) - sizes)[word] - (ends - size)
+            ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shift, size) + np.arange(size.sum())]
+            ends = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+            for start, a, b in zip(self._encode(starts), ends, ends[1:]):
+                yield start + ids[a:b].tobytes()
 
 
 @lru_cache(maxsize=2)

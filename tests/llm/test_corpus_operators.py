@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from hrlake.llm import byte_pairs, line_dedup, main_text, packing, paragraph_sketch, quality
 from hrlake.llm import repeated_passages, simhash, token_counts, vector_search
 from hrlake.llm.components import connected_components
-from hrlake.llm.spaced_encoder import read_tokenizer
+from hrlake.llm.spaced_encoder import SpacedEncoder, read_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, `key` string, `row` int, hash int"
 LAST = 10**9  # stands for a missing doc_id
@@ -234,3 +234,16 @@ def test_quality_on_held_out_labels(spark, docs, no_docs):
     none = labels.limit(0)
     assert quality.keep_good_documents(docs, none).count() == docs.count()
     assert quality.keep_good_documents(no_docs, none).count() == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_word_by_word_ids_equal_those_of_whole_texts(name):
+    texts = [
+        "", " ", "  x ", " a", "a  b\n c", "tab\there  \n  end. ", "x" * 5000 + " 12ab ab12 ab'12's a_b _a",
+        "don't stop's<|endoftext|>a b <|endoftext|> c", "é é áb İx ǅ ½a a½ ٣ 中文 字 x̸ a≮  b", "q r  s　t",
+    ]
+    tokenizer = Tokenizer.from_str(read_tokenizer(name))
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts * 2]
+    encoder = SpacedEncoder(read_tokenizer(name))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts * 2)] == want
+    assert list(encoder.encode([])) == []
