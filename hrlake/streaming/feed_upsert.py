@@ -20,10 +20,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from hrlake.operators import feed as feed_ops
 from hrlake.schema import TIMESHEETS
@@ -67,15 +67,21 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def _by_bucket(df: DataFrame) -> DataFrameWriter:
+    """Writer of a bucketed table: few files per bucket, and more tasks for a large one."""
+    return df.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+
+
 class FeedUpsert:
     """State and per-batch logic of the streaming merge under ``folder``.
 
-    Buckets are the unit of rewrite: a bucket is written by one task as
-    one file, so ``n_buckets`` should grow with the table (about one
-    bucket per gigabyte keeps files and rewrites moderate).
+    Buckets are the unit of rewrite: a batch reads and writes those that
+    its ids fall in, and several tasks share a large one. ``n_buckets``
+    counts when the tables are first stored and is kept with them, so a
+    restart with another number goes on with the stored one.
 
-    Layout: target/ (the merged table), winners/, quarantine/batch_id=N/,
-    stage/, checkpoint/.
+    Layout: layout/ (the bucket count), target/ (the merged table),
+    winners/, quarantine/batch_id=N/, stage/, checkpoint/.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 64):
@@ -94,7 +100,10 @@ class FeedUpsert:
         """Store the original rows bucketed as the target, once; later
         runs reuse the stored tables."""
         if _exists(self.spark, self.path("target/_SUCCESS")):
+            self.n_buckets = self._read("layout", "n_buckets int").first()["n_buckets"]
             return
+        layout = self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int")
+        layout.write.mode("overwrite").parquet(self.path("layout"))
         bucketed = timesheets.select(*TIMESHEETS.columns).withColumn(
             BUCKET, self.bucket_of(F.col("timesheet_id"))
         )
@@ -103,50 +112,51 @@ class FeedUpsert:
         self._replace(bucketed, "target")
 
     def _replace(self, df: DataFrame, name: str) -> None:
-        """Replace a whole bucketed table; each bucket is written by one
-        task, so it is one file."""
-        df.repartition(BUCKET).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static"
-        ).partitionBy(
-            BUCKET
-        ).parquet(self.path(name))
+        """Replace a whole bucketed table."""
+        _by_bucket(df).option("partitionOverwriteMode", "static").parquet(self.path(name))
 
     def _read(self, name: str, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def _first_delivered(self, failing: DataFrame, batch_id: int) -> DataFrame:
+        """The failing lines that no earlier batch put into quarantine."""
+        if not _exists(self.spark, self.path("quarantine")):
+            return failing
+        stored = self._read("quarantine", StructType([*failing.schema.fields, StructField("batch_id", LongType())]))
+        earlier = stored.where(F.col("batch_id") < batch_id).select(*[F.col(c).alias(f"old_{c}") for c in feed_ops.FEED_KEY])
+        same_line = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in feed_ops.FEED_KEY]
+        return failing.join(earlier, same_line, "left_anti")
+
     def _stage(self, batch: DataFrame, batch_id: int, stage: str) -> None:
         conformed_path = f"{stage}/conformed"
         feed_ops.conform_lines(feed_ops.distinct_lines(batch)).write.mode("overwrite").parquet(
             conformed_path
         )
         conformed = self.spark.read.parquet(conformed_path)
-        feed_ops.quarantined_lines(conformed).write.mode("overwrite").parquet(
+        self._first_delivered(feed_ops.quarantined_lines(conformed), batch_id).write.mode("overwrite").parquet(
             self.path(f"quarantine/batch_id={batch_id}")
         )
         fresh = feed_ops.winning_lines(feed_ops.clean_lines(conformed)).select(WINNER_COLUMNS)
         fresh = fresh.withColumn(BUCKET, self.bucket_of(F.col("timesheet_id")))
-        touched = fresh.select(BUCKET).distinct()
-        old = self._read("winners", WINNERS_SCHEMA).join(touched, BUCKET, "left_semi")
+        # At most n_buckets numbers; as literals they limit which folders are read.
+        touched = F.col(BUCKET).isin([r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()])
+        old = self._read("winners", WINNERS_SCHEMA).where(touched)
         winners = feed_ops.winning_lines(
             old.select(WINNER_COLUMNS).unionByName(fresh.select(WINNER_COLUMNS))
         ).select(WINNER_COLUMNS)
         winners = winners.withColumn(BUCKET, self.bucket_of(F.col("timesheet_id")))
-        winners.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
-            f"{stage}/winners"
-        )
+        _by_bucket(winners).parquet(f"{stage}/winners")
         staged_winners = self.spark.read.schema(WINNERS_SCHEMA).parquet(f"{stage}/winners")
         # Rows of the batch's ids (original copies or an earlier winner)
         # give way to the id's current winner; other rows stay.
         ids = fresh.select("timesheet_id")
-        current = self._read("target", TARGET_SCHEMA).join(touched, BUCKET, "left_semi")
+        current = self._read("target", TARGET_SCHEMA).where(touched)
         kept = current.join(ids, "timesheet_id", "left_anti")
         replaced = staged_winners.join(ids, "timesheet_id", "left_semi")
         target = kept.select(*TIMESHEETS.columns, BUCKET).unionByName(
             replaced.select(*TIMESHEETS.columns, BUCKET)
         )
-        target.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
-            f"{stage}/target"
-        )
+        _by_bucket(target).parquet(f"{stage}/target")
         _touch(self.spark, f"{stage}/_STAGED")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -81,8 +81,8 @@ def test_feed_upsert_stream_equals_batch_merge(spark, small_dir, tmp_path):
     _deliver(feed, src, F.col("source_file"), 3, [2])
     upsert.start(read_stream(spark, src, TIMESHEET_FEED_SCHEMA, 1)).awaitTermination()
 
-    # Restart with a new object over the same folder: progress resumes.
-    upsert = FeedUpsert(spark, str(tmp_path / "upsert"), n_buckets=8)
+    # Restart over the same folder: progress resumes, with the stored bucket count.
+    upsert = FeedUpsert(spark, str(tmp_path / "upsert"), n_buckets=5)
     upsert.initialize(ts)
     _deliver(feed, src, F.col("source_file"), 3, [0, 1])
     again.coalesce(1).write.mode("append").parquet(src)
@@ -91,8 +91,20 @@ def test_feed_upsert_stream_equals_batch_merge(spark, small_dir, tmp_path):
     conformed = feed_ops.conform_lines(feed_ops.distinct_lines(feed))
     want = feed_ops.merge_timesheets(ts, feed_ops.winning_lines(feed_ops.clean_lines(conformed)))
     assert _rows(upsert.merged()) == _rows(want)
-    quarantined = upsert.quarantine().select("source_file", "line_in_file").distinct()
-    assert quarantined.count() == conformed.where(F.size("errors") > 0).count()
+    want = feed_ops.quarantined_lines(conformed)
+    assert want.where(F.col("line_in_file") % 3 == 0).count()  # some failing lines came twice
+    assert _rows(upsert.quarantine().select(want.columns)) == _rows(want)
+
+
+def test_feed_upsert_rewrites_only_the_buckets_of_a_batch(spark, small_dir, tmp_path):
+    ts = read_table(spark, small_dir, "timesheets")
+    upsert = FeedUpsert(spark, str(tmp_path / "upsert"), n_buckets=8)
+    upsert.initialize(ts)
+    line = read_table(spark, small_dir, "timesheet_feed").where("timesheet_id rlike '^[0-9]+$'").limit(1)
+    files = lambda: {f.relative_to(tmp_path) for f in (tmp_path / "upsert" / "target").rglob("*.parquet")}
+    before = files()
+    upsert.apply_batch(line, 0)
+    assert len({f.parent for f in before ^ files()}) <= 1
 
 
 def test_feed_quarantine_stream_once_per_line(spark, small_dir, tmp_path):
