@@ -185,12 +185,24 @@ def test_paragraph_sketches(spark):
     texts = make_texts() + ["\n".join(f"line {i}" for i in range(300)), "\n".join(f"line {i}" for i in range(50, 420))]
     pairs = [(i, a, b, None) for i, (a, b) in enumerate(zip(texts, texts[1:] + texts[:1]))]
     versions = spark.createDataFrame(pairs, "doc_id long, text string, edited_text string, next_text string")
-    parts = lambda t: set(re.findall(rf"[^\n]{{1,{paragraph_sketch.PARAGRAPH_CHARS}}}", t or ""))
+    sentences = lambda t: set(re.findall(r"[^\n.!?。！？]{0,59}[^\n][.!?。！？]{0,7}", t))
+    letters = lambda t: {f"\n\n{t}\n\n"[i : i + 3] for i in range(len(t) + 2)}
     prints = {}
     for r in paragraph_sketch.compare_versions(versions).collect():
-        a, b = parts(pairs[r.doc_id][1]), parts(pairs[r.doc_id][2])
-        assert r.near_edited == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
-        assert prints.setdefault(r.fingerprint, a) == a
+        a, b = (t or "" for t in pairs[r.doc_id][1:3])
+        parts = letters if min(len(a), len(b)) < 150 else sentences
+        assert r.near_edited == pytest.approx(len(parts(a) & parts(b)) / len(parts(a) | parts(b)))
+        assert prints.setdefault(r.fingerprint, sentences(a)) == sentences(a)
+
+
+def test_half_kept_texts_are_alike(spark):
+    rng = random.Random(8)
+    made = ["".join(rng.choices("abcdefgh   .", k=n)).replace(" ", "x", 1) for n in [*range(2, 300, 3), 798, 3000]]
+    rows = [(i, t, t[: len(t) - len(t) // 2] + "Z" * (len(t) // 2), "Z" * len(t)) for i, t in enumerate(made)]
+    rows += [(len(rows) + i, t, "Z" * (len(t) // 2) + t[len(t) // 2 :], "") for i, t in enumerate(made[:40])]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string")
+    got = paragraph_sketch.compare_versions(versions).collect()
+    assert len(got) == len(rows) and all(r.near_edited > 0 and r.near_next == 0 for r in got)
 
 
 def test_vector_search(spark):
