@@ -3,7 +3,8 @@
 Every page names the container that holds most of its running text by a path
 of tags and classes, with digits left out so that numbered classes agree. The
 pages of a host vote on these paths, and each page's text is taken from the winning
-one. A page without it uses its own choice.
+one. A page without it uses its own choice. Containers around it are taken too, as long
+as what they add is also article text, such as a title, a lead or further sections.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ CONTAINERS = frozenset(
 )
 # Elements that only separate blocks of text.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote hr th caption figcaption address details summary".split())
+TITLES = frozenset(("h1", "h2"))
+# Running text outside titles has this many characters at least and ends like a sentence.
+SENTENCE_CHARS, SENTENCE_ENDS = 30, tuple(".!?…:。！？\"”»'’)")
 SPACES = frozenset(("br", "img", "input", "wbr"))
 # Tags, classes, ids and roles of what is not the article.
 BESIDE_TAGS = frozenset("head nav header footer aside form menu dialog select button".split())
@@ -51,17 +55,23 @@ def _label(tag: str, attributes: str) -> tuple[str, bool]:
     return ".".join([tag, *dict.fromkeys(words)]), tag in BESIDE_TAGS or not BESIDE_NAMES.isdisjoint(words)
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """(container path, text) of the page's blocks in order, without what lies beside the article."""
-    found: list[tuple[str, str]] = []
+def blocks(page: str) -> list[tuple[str, str, bool]]:
+    """(container path, text, whether it is a title or running text) of the page's blocks in order.
+
+    What lies beside the article is left out.
+    """
+    found: list[tuple[str, str, bool]] = []
     open_tags: list[tuple[str, str, bool]] = []  # tag, path, beside
     text: list[str] = []
+    title = False
 
     def end_block() -> None:
         words = html.unescape("".join(text)).split()
         text.clear()
         if words and not (open_tags and open_tags[-1][2]):
-            found.append((open_tags[-1][1] if open_tags else "", " ".join(words)))
+            block = " ".join(words)
+            running = title or (len(block) >= SENTENCE_CHARS and block.endswith(SENTENCE_ENDS))
+            found.append((open_tags[-1][1] if open_tags else "", block, running))
 
     done = 0
     for mark in MARKUP.finditer(page):
@@ -70,6 +80,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
         closing, tag, attributes = mark[2], (mark[3] or "").lower(), mark[4]
         if tag in CONTAINERS:
             end_block()
+            title = False
             if not closing:
                 above = open_tags[-1] if open_tags else ("", "", False)
                 label, beside = _label(tag, attributes)
@@ -80,6 +91,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
                     pass
         elif tag in BLOCKS:
             end_block()
+            title = tag in TITLES and not closing
         elif tag in SPACES:
             text.append(" ")
     text.append(page[done:])
@@ -87,10 +99,10 @@ def blocks(page: str) -> list[tuple[str, str]]:
     return found
 
 
-def best_path(found: list[tuple[str, str]]) -> str | None:
+def best_path(found: list[tuple[str, str, bool]]) -> str | None:
     """Path of the container with most text; what lies deeper counts half a level up."""
     scores: defaultdict[str, float] = defaultdict(float)
-    for path, text in found:
+    for path, text, _ in found:
         weight = float(len(text))
         while path and weight >= 1:
             scores[path] += weight
@@ -98,6 +110,27 @@ def best_path(found: list[tuple[str, str]]) -> str | None:
     return max(scores, key=lambda p: (scores[p], p)) if scores else None
 
 
+def _inside(path: str, container: str) -> bool:
+    return path == container or path.startswith(f"{container}/")
+
+
+def widened(found: list[tuple[str, str, bool]], path: str) -> str:
+    """The outermost container around a path that adds nothing but article text.
+
+    All of an article element is article text, and all of a main element without one.
+    Elsewhere at least half of the added text must be titles or running text.
+    """
+    while "/" in path[1:]:
+        above = path.rpartition("/")[0]
+        tags = {part.partition(".")[0] for part in above.split("/")}
+        whole = "article" in tags or ("main" in tags and "article" not in {p.partition(".")[0] for p in path.split("/")})
+        added = [(len(text), running) for at, text, running in found if _inside(at, above) and not _inside(at, path)]
+        if not whole and 2 * sum(n for n, running in added if running) < sum(n for n, _ in added):
+            break
+        path = above
+    return path
+
+
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = [best_path(blocks(p.as_py() or "")) for p in batch["html"]]
@@ -108,8 +141,10 @@ def _main_text(pages: pa.Array, paths: pa.Array) -> pa.Array:
     texts = []
     for page, path in zip(pages, paths):
         found, path = blocks(page.as_py() or ""), path.as_py()
-        inside = lambda at: [text for p, text in found if p == at or p.startswith(f"{at}/")]
-        texts.append("\n".join((inside(path) if path else []) or inside(best_path(found) or "")))
+        if not path or not any(_inside(at, path) for at, _, _ in found):
+            path = best_path(found) or ""
+        path = widened(found, path)
+        texts.append("\n".join(text for at, text, _ in found if _inside(at, path)))
     return pa.array(texts, pa.string())
 
 

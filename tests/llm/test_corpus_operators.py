@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -234,6 +235,20 @@ def test_main_text(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def text_of(page):
+    found = main_text.blocks(page)
+    return main_text._main_text(pa.array([page]), pa.array([main_text.best_path(found)]))[0].as_py()
+
+
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_main_text_with_nested_and_sibling_sections(around):
+    body = "The story goes on for long here. " * 20
+    lead = "A lead that says what it is about."
+    inner = f"<h1>Title</h1><p>{lead}</p><div class=content><p>{body}</p></div><section class=more><p>{body}</p></section>"
+    page = f"<body><div class=top><p>Skip</p><p>Menu</p></div><{around} class=post>{inner}</{around}></body>"
+    assert text_of(page) == "\n".join(["Title", lead, body.strip(), body.strip()])
+
+
 def test_quality_on_held_out_labels(spark, docs, no_docs):
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     every, labels = (spark.read.parquet(f"{tables}/{n}.parquet") for n in ("documents", "labels"))
