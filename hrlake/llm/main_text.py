@@ -39,20 +39,26 @@ TITLES = frozenset(("h1", "h2"))
 # Running text outside titles has this many characters at least and ends like a sentence.
 SENTENCE_CHARS, SENTENCE_ENDS = 30, tuple(".!?…:。！？\"”»'’)")
 SPACES = frozenset(("br", "img", "input", "wbr"))
-# Tags, classes, ids and roles of what is not the article.
+# Tags, and whole classes, ids and roles, of what is not the article.
 BESIDE_TAGS = frozenset("head nav header footer aside form menu dialog select button".split())
 BESIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs"
     " header masthead footer sidebar widget notice cookie cookies consent gdpr alert popup modal newsletter subscribe"
-    " share social related recommended comments comment replies disqus login search pagination toolbar".split()
+    " share social related recommended comments comment replies disqus login search pagination toolbar"
+    " site-header site-footer page-header page-footer main-nav main-menu ad-banner ad-slot ad-container cookie-banner"
+    " cookie-notice cookie-consent comment-list comments-area related-posts related-articles social-share"
+    " share-buttons newsletter-signup".split()
 )
+# These hold the article whatever they are called.
+NEVER_BESIDE = frozenset(("html", "body", "main", "article"))
 
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
     """A container's part of a path, and whether it lies beside the article."""
     names = " ".join(filter(None, (x for found in NAMED.findall(attributes) for x in found))).lower()
     words = re.findall(r"[a-z]+", names)
-    return ".".join([tag, *dict.fromkeys(words)]), tag in BESIDE_TAGS or not BESIDE_NAMES.isdisjoint(words)
+    named = not BESIDE_NAMES.isdisjoint(name.rstrip("-_0123456789") for name in names.split())
+    return ".".join([tag, *dict.fromkeys(words)]), tag in BESIDE_TAGS or (named and tag not in NEVER_BESIDE)
 
 
 def blocks(page: str) -> list[tuple[str, str, bool]]:

@@ -249,6 +249,13 @@ def test_main_text_with_nested_and_sibling_sections(around):
     assert text_of(page) == "\n".join(["Title", lead, body.strip(), body.strip()])
 
 
+@pytest.mark.parametrize(
+    "start", ["<body class=has-sidebar>", "<body id=search><main class=widget>", "<article class='comments-open ad'>", "<div class=header-less>"]
+)
+def test_main_text_of_containers_named_like_what_lies_beside(start):
+    assert text_of(f"{start}<p>All of the story.</p><div class='box ad-2'>Buy</div>") == "All of the story."
+
+
 def test_quality_on_held_out_labels(spark, docs, no_docs):
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     every, labels = (spark.read.parquet(f"{tables}/{n}.parquet") for n in ("documents", "labels"))
