@@ -51,7 +51,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             every.update(terms)
             if label.as_py():
                 toxic.update(terms)
-    kept = list(toxic)  # terms of clean documents alone can't mark toxic text
+    kept = list(every)  # other tasks may have seen toxic documents with any of them
     yield pa.record_batch(
         [pa.array(kept, pa.string()), *(pa.array([c[t] for t in kept], pa.int64()) for c in (toxic, every))],
         names=["term", "toxic", "documents"],

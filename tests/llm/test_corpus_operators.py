@@ -270,6 +270,16 @@ def test_quality_on_held_out_labels(spark, docs, no_docs):
     assert quality.keep_good_documents(no_docs, none).count() == 0
 
 
+def test_toxic_terms_do_not_depend_on_partitions(spark):
+    made = [("foul common", 1)] * 10 + [("fair common", 0)] * 30
+    labelled, split = (
+        spark.createDataFrame(spark.sparkContext.parallelize(made, n), "text string, toxic int") for n in (1, 4)
+    )
+    terms = quality.toxic_terms(labelled)
+    assert "foul$" in terms and "common$" not in terms
+    assert quality.toxic_terms(split) == pytest.approx(terms)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_word_by_word_ids_equal_those_of_whole_texts(name):
     texts = [
