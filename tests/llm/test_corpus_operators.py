@@ -196,6 +196,16 @@ def test_paragraph_sketches(spark):
         assert prints.setdefault(r.fingerprint, sentences(a)) == sentences(a)
 
 
+def test_differing_digests_are_recovered(spark):
+    lines = [f"This is line {i}" for i in range(900)]
+    rows = [(n, "\n".join(lines[: 3 * n]), "\n".join(lines[n : 4 * n]), None) for n in (10, 40, 220)]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string")
+    own, edited = map(paragraph_sketch.sentence_digests, ("text", "edited_text"))
+    want = versions.select("doc_id", own.alias("a"), edited.alias("b")).collect()
+    got = {r.doc_id: r.edited_apart for r in paragraph_sketch.compare_versions(versions).collect()}
+    assert {i: sorted(d) for i, d in got.items()} == {r.doc_id: sorted({*r.a} ^ {*r.b}) for r in want}
+
+
 def test_half_kept_texts_are_alike(spark):
     rng = random.Random(8)
     made = ["".join(rng.choices("abcdefgh   .", k=n)).replace(" ", "x", 1) for n in [*range(2, 300, 3), 798, 3000]]
