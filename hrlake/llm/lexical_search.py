@@ -173,7 +173,7 @@ def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFram
     block = F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int").alias("block")
     asked = terms.join(numbers.withColumnRenamed("item_id", "of_item"), F.col("item_id").eqNullSafe(F.col("of_item")))
 
-    lengths = docs.sparkSession.createDataFrame([(LENGTHS,)], "term string")
+    lengths = docs.sparkSession.range(1).select(F.lit(LENGTHS).alias("term"))
     index = staged(postings_of(docs, terms.select("term").unionByName(lengths)), "postings")
     of_docs = index.where(F.col("term") == LENGTHS)
     with_terms = F.size(F.filter("counts", lambda n: n > 0))
