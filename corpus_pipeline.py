@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the documents its predecessor kept and returns documents with the
-same columns, except for the last one, which returns packed pieces.
+same columns, except for the last one, which returns packed pieces. NULL and empty texts,
+NULL ids, repeated rows and further columns are allowed, and an empty table gives an empty
+one. What each stage does with them is said at its operator.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ from hrlake.llm.simhash import drop_near_duplicates
 from hrlake.llm.spaced_encoder import read_tokenizer
 from hrlake.llm.staging import read_corpus, staged
 
+# Some forty words, so that a repeated paragraph counts and a common phrase doesn't.
+PASSAGE_BYTES = 200
+
 
 def _with_text(result: DataFrame, text: Column, docs: DataFrame) -> DataFrame:
     """The rows that ``result`` carries, with a new text and its length."""
@@ -41,8 +46,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Remove long passages that occur more than once."""
-    return _with_text(drop_repeated_passages(docs), whole_characters(F.col("kept")), docs)
+    """Remove passages of PASSAGE_BYTES that occur more than once, and texts made up of them."""
+    text = whole_characters(F.col("kept"))
+    something_left = (F.col("n_removed") == 0) | (F.trim(text) != "")
+    return _with_text(drop_repeated_passages(docs, PASSAGE_BYTES).where(something_left), text, docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -238,9 +238,9 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rejected = score_documents(docs, labels).where("NOT keep").select(
         F.col("doc_id").alias("rejected_id"), F.col("text_hash").alias("rejected_hash")
     )
-    rows = docs.withColumn("row_hash", F.xxhash64("text"))
-    same = rows["doc_id"].eqNullSafe(rejected["rejected_id"]) & (rows["row_hash"] == rejected["rejected_hash"])
-    return rows.join(rejected, same, "left_anti").drop("row_hash")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("rejected_id")) & (F.col("hash") == F.col("rejected_hash"))
+    return rows.join(rejected, same, "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

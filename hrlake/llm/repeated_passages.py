@@ -1,8 +1,8 @@
 """Removing passages that occur more than once in the corpus, to the byte.
 
-A window of ``WINDOW`` bytes is repeated if the same bytes also start anywhere
-else. Comparing all windows would move many times the corpus, so windows are
-gathered under anchors: a window's anchor is the leftmost of its ``ANCHOR``-byte
+A window, a string of a given number of bytes, is repeated if the same bytes also start
+anywhere else. Comparing all windows would move many times the corpus, so windows are
+gathered under anchors: a window's anchor is the leftmost of its shorter
 strings with the smallest hash. Equal windows have equal anchors at equal offsets.
 Neighbouring windows mostly share an anchor and travel as one span.
 
@@ -15,7 +15,7 @@ Neighbouring windows mostly share an anchor and travel as one span.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from hrlake.llm.staging import read_corpus, staged
 
-WINDOW, ANCHOR = 400, 128
-CHOICES = WINDOW - ANCHOR + 1  # anchors a window can have
+WINDOW = 400
 # Bytes hashed at once; longer texts are cut into overlapping segments.
 BYTES_AT_ONCE = 1 << 17
 # An anchor with more distinct spans has its windows counted by Spark, not in one task.
@@ -34,6 +33,13 @@ SPANS_PER_TASK = 1024
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 BYTE_VALUES = np.random.default_rng(400).integers(1, 2**63, 256, dtype=np.uint64)
 DOC = ("doc_id", "text_hash")
+# Bytes of compared spans that a task hands over at a time.
+SPAN_BYTES_AT_ONCE = 4_000_000
+
+
+def anchor_size(window: int) -> int:
+    """Bytes in an anchor: about a third of a window, so that a window offers many."""
+    return max(1, window * 8 // 25)
 
 
 @lru_cache(maxsize=4)
@@ -72,32 +78,33 @@ def _least_in_reach(keys: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[reach - 1 : reach - 1 + n])
 
 
-def spans_of(buffer: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def spans_of(buffer: bytes, ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows, anchor position and anchor hash of each span.
 
     ``ends`` are the ends of the segments in ``buffer``, which no window crosses.
     """
-    if len(buffer) < WINDOW:
+    if len(buffer) < window:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
-    hashes = RollingHash(buffer).at(slice(0, len(buffer) - ANCHOR + 1), ANCHOR)
+    size = anchor_size(window)
+    hashes = RollingHash(buffer).at(slice(0, len(buffer) - size + 1), size)
     keys = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
-    anchors = (_least_in_reach(keys, CHOICES) & np.uint64(2**32 - 1)).astype(np.int64)
+    anchors = (_least_in_reach(keys, window - size + 1) & np.uint64(2**32 - 1)).astype(np.int64)
     inside = np.ones(len(anchors), bool)
     for end in ends:
-        inside[max(end - WINDOW + 1, 0) : end] = False
+        inside[max(end - window + 1, 0) : end] = False
     windows = np.flatnonzero(inside)
     anchors = anchors[windows]
     first = np.flatnonzero(np.diff(anchors, prepend=-1))
     return windows[first], np.diff(first, append=len(windows)), anchors[first], hashes[anchors[first]]
 
 
-def _segments(texts: pa.Array) -> Iterator[list[tuple[int, int, bytes]]]:
+def _segments(texts: pa.Array, window: int) -> Iterator[list[tuple[int, int, bytes]]]:
     """(row, offset, bytes) of all texts, in lists of about BYTES_AT_ONCE."""
     held, size = [], 0
     for row, text in enumerate(texts):
         data = (text.as_py() or "").encode()
-        for offset in range(0, max(len(data) - WINDOW + 1, 0), BYTES_AT_ONCE):
-            held.append((row, offset, data[offset : offset + BYTES_AT_ONCE + WINDOW - 1]))
+        for offset in range(0, max(len(data) - window + 1, 0), BYTES_AT_ONCE):
+            held.append((row, offset, data[offset : offset + BYTES_AT_ONCE + window - 1]))
             size += len(held[-1][2])
             if size >= BYTES_AT_ONCE:
                 yield held
@@ -106,16 +113,16 @@ def _segments(texts: pa.Array) -> Iterator[list[tuple[int, int, bytes]]]:
         yield held
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for segments in _segments(batch["text"]):
+        for segments in _segments(batch["text"], window):
             rows, offsets, parts = zip(*segments)
             buffer, ends = b"".join(parts), np.cumsum([len(p) for p in parts])
-            first, windows, anchor, hashes = spans_of(buffer, ends)
+            first, windows, anchor, hashes = spans_of(buffer, ends, window)
             segment = np.searchsorted(ends, first, "right")
             begins = np.concatenate([[0], ends[:-1]])
             span_hash = [
-                xxhash.xxh3_64_intdigest(buffer[a : a + n + WINDOW - 1], seed)
+                xxhash.xxh3_64_intdigest(buffer[a : a + n + window - 1], seed)
                 for a, n, seed in zip(first.tolist(), windows.tolist(), (anchor - first).tolist())
             ]
             row = pa.array(np.array(rows)[segment])
@@ -131,43 +138,48 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted spans, one row each."""
+    names, held = ("anchor", "start", "spread", "bytes"), []
+
+    def handed_over(batch: pa.RecordBatch) -> pa.RecordBatch:
+        row, *columns = zip(*held)
+        held.clear()
+        kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+        docs = [batch[c].take(pa.array(row)) for c in DOC]
+        return pa.record_batch(docs + [pa.array(c, k) for c, k in zip(columns, kinds)], names=[*DOC, *names])
+
     for batch in batches:
-        rows, wanted, spans = [], [], []
+        size = 0
         for row, (text, places) in enumerate(zip(batch["text"], batch["wanted"])):
             data = text.as_py().encode()
-            for place in places.as_py():
-                rows.append(row)
-                wanted.append(place)
-                spans.append(data[place["start"] : place["start"] + place["windows"] + WINDOW - 1])
-        yield pa.record_batch(
-            [
-                *(batch[c].take(pa.array(rows, pa.int64())) for c in DOC),
-                pa.array([w["anchor"] for w in wanted], pa.int64()),
-                pa.array([w["start"] for w in wanted], pa.int64()),
-                pa.array([w["spread"] for w in wanted], pa.bool_()),
-                pa.array(spans, pa.binary()),
-            ],
-            names=[*DOC, "anchor", "start", "spread", "bytes"],
-        )
-
-
-def _windows(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            for place in places:
+                start, windows = place["start"].as_py(), place["windows"].as_py()
+                span = data[start : start + windows + window - 1]
+                held.append((row, place["anchor"].as_py(), start, place["spread"].as_py(), span))
+                size += len(span)
+                if size >= SPAN_BYTES_AT_ONCE:
+                    yield handed_over(batch)
+                    size = 0
+        if held:
+            yield handed_over(batch)
+
+
+def _windows(spans: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, position in its span and hash of every window."""
     sizes = np.array([len(s.as_buffer()) for s in spans])
-    counts = sizes - WINDOW + 1
+    counts = sizes - window + 1
     row = np.repeat(np.arange(len(sizes)), counts)
     position = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     buffer = b"".join(s.as_py() for s in spans)
-    return row, position, RollingHash(buffer).at((np.cumsum(sizes) - sizes)[row] + position, WINDOW)
+    return row, position, RollingHash(buffer).at((np.cumsum(sizes) - sizes)[row] + position, window)
 
 
-def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, len(batch), SPANS_PER_TASK):
             part = batch.slice(i, SPANS_PER_TASK)
-            row, position, hashes = _windows(part["bytes"])
+            row, position, hashes = _windows(part["bytes"], window)
             starts = part["start"].to_numpy()[row] + position
             yield pa.record_batch(
                 [*(part[c].take(pa.array(row)) for c in DOC), pa.array(starts), pa.array(hashes.view(np.int64))],
@@ -175,11 +187,11 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Byte ranges of repeated windows; rows come sorted by anchor."""
 
     def ranges(table: pa.Table) -> pa.RecordBatch:
-        row, position, hashes = _windows(table["bytes"].combine_chunks())
+        row, position, hashes = _windows(table["bytes"].combine_chunks(), window)
         _, index, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         again = counts[index] > 1
         row, start = row[again], table["start"].to_numpy()[row[again]] + position[again]
@@ -187,7 +199,7 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         last = start[np.append(new[1:], len(start)) - 1] if len(new) else start
         docs = table.select(DOC).take(pa.array(row[new])).combine_chunks()
         columns = [c.combine_chunks() for c in docs.columns]
-        return pa.record_batch([*columns, pa.array(start[new]), pa.array(last + WINDOW)], names=[*DOC, "first", "last"])
+        return pa.record_batch([*columns, pa.array(start[new]), pa.array(last + window)], names=[*DOC, "first", "last"])
 
     held = None
     for batch in batches:
@@ -216,7 +228,7 @@ def _same_doc(left: DataFrame, right: DataFrame) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & left["text_hash"].eqNullSafe(right["text_hash"])
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
+def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
     """(doc_id, text_hash, first, last): byte ranges covered by repeated windows.
 
     ``docs`` has doc_id, text_hash and text. Ranges may overlap, and together they
@@ -224,7 +236,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """
     doc = f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long"
     spans = staged(
-        docs.mapInArrow(_spans, f"{doc}, anchor long, span long, start long, windows int"), "anchored-spans"
+        docs.mapInArrow(partial(_spans, window=window), f"{doc}, anchor long, span long, start long, windows int"), "anchored-spans"
     )
     place = F.struct(*DOC, "start")
     distinct = spans.groupBy("anchor", "span").agg(F.count("*").alias("copies"), F.min(place).alias("holder"))
@@ -255,18 +267,18 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     cut = staged(
         docs.join(wanted, _same_doc(docs, wanted))
         .select(*(docs[c] for c in DOC), "text", "wanted")
-        .mapInArrow(_cut_spans, f"{doc}, anchor long, start long, spread boolean, bytes binary"),
+        .mapInArrow(partial(_cut_spans, window=window), f"{doc}, anchor long, start long, spread boolean, bytes binary"),
         "compared-spans",
     )
     ranges = f"{doc}, first long, last long"
     together = cut.where("NOT spread").repartition("anchor").sortWithinPartitions("anchor")
-    windows = cut.where("spread").mapInArrow(_window_rows, f"{doc}, first long, hash long")
+    windows = cut.where("spread").mapInArrow(partial(_window_rows, window=window), f"{doc}, first long, hash long")
     again = windows.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1")
     return (
         found.where("repeated")
-        .select(*DOC, F.col("start").alias("first"), (F.col("start") + F.col("windows") + WINDOW - 1).alias("last"))
-        .unionByName(together.mapInArrow(_repeated_windows, ranges))
-        .unionByName(windows.join(again, "hash").select(*DOC, "first", (F.col("first") + WINDOW).alias("last")))
+        .select(*DOC, F.col("start").alias("first"), (F.col("start") + F.col("windows") + window - 1).alias("last"))
+        .unionByName(together.mapInArrow(partial(_repeated_windows, window=window), ranges))
+        .unionByName(windows.join(again, "hash").select(*DOC, "first", (F.col("first") + window).alias("last")))
     )
 
 
@@ -287,8 +299,8 @@ def _without_ranges(text: pa.Array, ranges: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct(kind))
 
 
-def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Remove each byte covered by a WINDOW-byte string that starts anywhere else too.
+def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Remove each byte covered by a string of ``window`` bytes that starts anywhere else too.
 
     Every copy goes, the first one included, whether in the same document or
     another. Passages are judged on the input, so removals do not depend on each
@@ -299,7 +311,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("row_hash"))
     ranges = (
-        repeated_ranges(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"))
+        repeated_ranges(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), window)
         .groupBy(*DOC)
         .agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
     )
@@ -322,7 +334,12 @@ def whole_characters(kept: Column) -> Column:
 
 
 def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """Removed bytes and a digest of what stays of each text in the documents table."""
+    """Removed bytes of each text in the documents table, and what stays of it."""
     return drop_repeated_passages(read_corpus(spark, tables, "documents")).select(
-        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "row.doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+        whole_characters(F.col("kept")).alias("text"),
     )

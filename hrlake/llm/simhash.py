@@ -179,9 +179,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
         .agg(F.min(key).alias("first"))
         .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
     )
-    rows = docs.withColumn("kept_key", F.xxhash64("text"))
-    match = rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows["kept_key"] == kept["kept_hash"])
-    return rows.join(kept, match, "left_semi").dropDuplicates(["doc_id", "kept_key"]).drop("kept_key")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    match = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash"))
+    return rows.join(kept, match, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

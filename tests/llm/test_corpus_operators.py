@@ -157,17 +157,18 @@ def test_line_removal(docs, no_docs, rows):
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("spans", [4096, 1])
-def test_repeated_passages(docs, no_docs, rows, spans, monkeypatch):
+@pytest.mark.parametrize("spans, size", [(4096, 400), (1, 400), (8, 60)])
+def test_repeated_passages(docs, no_docs, rows, spans, size, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SPANS_PER_TASK", spans)
-    size, seen, want = repeated_passages.WINDOW, Counter(), []
+    monkeypatch.setattr(repeated_passages, "SPAN_BYTES_AT_ONCE", 3000)
+    seen, want = Counter(), []
     texts = [(i, t.encode()) for i, t in numbered(rows)]
     for _, b in texts:
         seen.update(b[p : p + size] for p in range(len(b) - size + 1))
     for i, b in texts:
         gone = {q for p in range(len(b) - size + 1) if seen[b[p : p + size]] > 1 for q in range(p, p + size)}
         want.append((i, len(b), len(gone), sum(q - 1 not in gone for q in gone), sha(bytes(v for q, v in enumerate(b) if q not in gone))))
-    got = repeated_passages.drop_repeated_passages(docs).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+    got = repeated_passages.drop_repeated_passages(docs, size).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
     assert sorted((*r[:4], sha(bytes(r[4]))) for r in result(got)) == sorted(want)
     assert repeated_passages.drop_repeated_passages(no_docs).count() == 0
 
