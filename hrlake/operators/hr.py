@@ -10,7 +10,7 @@ large share of the rows then costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
@@ -218,3 +218,33 @@ def approx_distinct_employees_per_project(
         .agg(F.theta_sketch_estimate(F.theta_sketch_agg("employee_id")).alias("n_employees"))
     )
 
+
+
+def employee_work_streaks(timesheets: DataFrame) -> DataFrame:
+    """The longest run of days each employee worked without a day off.
+
+    A day counts once if any of its rows has hours above 0. Of equally long runs
+    the latest is given. Rows are first reduced to one per employee and day, so the
+    window over an employee's days is as long as the calendar at most.
+    """
+    days = (
+        timesheets.where("employee_id IS NOT NULL AND work_date IS NOT NULL AND hours_worked > 0")
+        .select("employee_id", "work_date")
+        .distinct()
+    )
+    nth = F.row_number().over(Window.partitionBy("employee_id").orderBy("work_date"))
+    # Consecutive days keep the same distance to their number.
+    runs = (
+        days.withColumn("run", F.date_sub("work_date", nth))
+        .groupBy("employee_id", "run")
+        .agg(
+            F.count("*").cast("int").alias("n_days"),
+            F.max("work_date").alias("end_date"),
+            F.min("work_date").alias("start_date"),
+        )
+    )
+    return (
+        runs.groupBy("employee_id")
+        .agg(F.max(F.struct("n_days", "end_date", "start_date")).alias("longest"), F.count("*").alias("n_streaks"))
+        .select("employee_id", "longest.start_date", "longest.end_date", "longest.n_days", "n_streaks")
+    )

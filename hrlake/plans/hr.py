@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hrlake.operators import checks
 from hrlake.operators import hr as ops
+from hrlake.operators import salaries
 from hrlake.schema import HR_TABLES
 from hrlake.sources.tables import read_table, register_sources, replace_view
 
@@ -124,6 +125,28 @@ def salary_changes_before_join(spark: SparkSession, root: str) -> DataFrame:
     return checks.changes_before_join(*_tables(spark, root, "salary_history", "employees"))
 
 
+def project_labor_cost(spark: SparkSession, root: str) -> DataFrame:
+    """What the hours booked on each project cost, against its budget."""
+    return salaries.project_labor_cost(*_tables(spark, root, "timesheets", "salary_history", "projects"))
+
+
+def salary_chain_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Salary changes that do not start from the salary set before."""
+    return salaries.salary_chain_breaks(read_table(spark, root, "salary_history"))
+
+
+def department_payroll_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """What each department's staff costs per month."""
+    return salaries.department_payroll_by_month(
+        *_tables(spark, root, "salary_history", "employees", "departments")
+    )
+
+
+def employee_work_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """The longest run of days each employee worked without a day off."""
+    return ops.employee_work_streaks(read_table(spark, root, "timesheets"))
+
+
 def hr_conformance_report(spark: SparkSession, root: str) -> DataFrame:
     return checks.conformance_report({n: read_table(spark, root, n) for n in HR_TABLES})
 
