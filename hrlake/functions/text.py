@@ -123,3 +123,61 @@ def is_recognized_statement(stmt: Column) -> Column:
 def preview(stmt: Column, n: int = 60) -> Column:
     """The first n characters of a statement for the deploy log."""
     return F.substring(stmt, 1, n)
+
+
+# White space and semicolons inside quoted names, and the private characters that stand
+# for them while a statement is searched.
+_QUOTED_CHARS = " \t\n\x0b\x0c\r;"
+_STAND_INS = "".join(chr(0xE000 + i) for i in range(len(_QUOTED_CHARS)))
+
+
+def code_only(text: Column) -> Column:
+    """The text with a space for each comment, and literals and $$ bodies left empty.
+
+    Quoted names are single words: their white space is replaced by stand-ins, which
+    ``plain_name`` takes back.
+    """
+    return F.array_join(
+        F.transform(
+            F.regexp_extract_all(text, F.lit(TOKEN_RE), 0),
+            lambda t: F.when(t.startswith("--") | t.startswith("/*"), " ")
+            .when(t.startswith("$$") | (t.startswith("'") & (F.length(t) > 1)), "''")
+            .when(t.startswith('"'), F.translate(t, _QUOTED_CHARS, _STAND_INS))
+            .otherwise(t),
+        ),
+        "",
+    )
+
+
+def plain_name(name: Column) -> Column:
+    """A name found in ``code_only`` text, as it was written."""
+    return F.translate(name, _STAND_INS, _QUOTED_CHARS)
+
+
+_PART = r'(?:"(?:[^"]++|"")*+"|[\p{L}\p{N}_$]+)'
+NAME_RE = rf"{_PART}(?:\s*\.\s*{_PART})*"
+_KIND = (
+    r"(?:(?:local|global|temp|temporary|volatile|transient|external|secure|materialized|recursive|dynamic|unique)\s+)*"
+    r"(?:[a-z]+\s+(?:format|policy|monitor|integration)|[a-z]+)\s+"
+)
+# What follows these words at the beginning of a statement is the object it changes.
+_CHANGES = "|".join(
+    [
+        rf"create\s+(?:or\s+(?:replace|alter)\s+)?{_KIND}(?:if\s+not\s+exists\s+)?",
+        rf"(?:alter|drop)\s+(?!session\b|account\b){_KIND}(?:if\s+exists\s+)?",
+        r"insert\s+(?:overwrite\s+)?into\s+(?:table\s+)?",
+        r"truncate\s+(?:table\s+)?(?:if\s+exists\s+)?",
+        r"(?:merge\s+into|delete\s+from|update)\s+",
+    ]
+)
+TARGET_RE = rf"(?is)(?:\A|;|\bbegin\s)\s*(?:{_CHANGES})({NAME_RE})"
+
+
+def statement_target(stmt: Column) -> Column:
+    """Name of the first object that a statement creates, alters, drops or writes to.
+
+    As written, with quotes and qualifiers; NULL if there is none. Names in comments,
+    literals and quoted procedure bodies don't count.
+    """
+    name = plain_name(F.regexp_extract(code_only(stmt), TARGET_RE, 1))
+    return F.when(name != "", name)

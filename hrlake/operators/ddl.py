@@ -8,10 +8,10 @@ normalize the DDL text, all as row-wise expressions with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hrlake.functions.text import ddl_body, normalize_keywords, terminate_ddl
+from hrlake.functions.text import ddl_body, normalize_keywords, normalize_newlines, terminate_ddl
 
 # Schemas an export skips, compared exactly (so "public" is exported).
 SYSTEM_SCHEMAS = ["INFORMATION_SCHEMA", "PUBLIC"]
@@ -125,8 +125,40 @@ def ddl_snapshot(objects: DataFrame) -> DataFrame:
     a newline are appended after it.
     """
     ids = object_identifiers(filter_user_schemas(objects)).where(F.col("ddl").isNotNull())
-    ddl = F.concat(normalize_keywords(ddl_body(F.col("ddl"))), F.lit(";\n"))
-    return ids.select("qualified_name", "object_type", "path", ddl.alias("ddl"))
+    return ids.select("qualified_name", "object_type", "path", exported_ddl(F.col("ddl")).alias("ddl"))
+
+
+def exported_ddl(ddl: Column) -> Column:
+    """DDL text as an export writes it."""
+    return F.concat(normalize_keywords(ddl_body(ddl)), F.lit(";\n"))
+
+
+def ddl_drift_report(objects: DataFrame, scripts: DataFrame) -> DataFrame:
+    """What an export of ``objects`` would do to the files in ``scripts``, by path.
+
+    ``scripts`` has one row per path. Both sides are written as an export would write
+    them before they are compared, line ends included. Only digests of the texts meet.
+    A path is file_only, unfetched (no DDL could be read), collision (several objects would
+    write it), new, same or changed.
+    """
+    digest = lambda text: F.sha2(exported_ddl(normalize_newlines(text)), 256)
+    exported = (
+        object_identifiers(filter_user_schemas(objects))
+        .groupBy("path")
+        .agg(F.count("ddl").alias("n_objects"), F.max(digest(F.col("ddl"))).alias("exported"))
+    )
+    files = scripts.select("path", digest(F.col("sql_text")).alias("filed"))
+    status = (
+        F.when(F.col("n_objects").isNull(), "file_only")
+        .when(F.col("n_objects") == 0, "unfetched")
+        .when(F.col("n_objects") > 1, "collision")
+        .when(F.col("filed").isNull(), "new")
+        .when(F.col("filed") == F.col("exported"), "same")
+        .otherwise("changed")
+    )
+    return exported.join(files, "path", "full").select(
+        "path", status.alias("status"), F.coalesce("n_objects", F.lit(0)).alias("n_objects")
+    )
 
 
 def ddl_path_collisions(snapshot: DataFrame) -> DataFrame:

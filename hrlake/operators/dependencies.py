@@ -1,14 +1,11 @@
-"""Deploy depth of view scripts from the names their SQL reads.
-
-A view script defines a view (CREATE [OR REPLACE] VIEW name) and reads
-the objects named after FROM and JOIN, once comments and string literals
-are removed, comma lists included. Names are compared upper-cased and
-unquoted; parts a name leaves out are those of the reading view's own name, or
-else of its folder. A view with neither reads a bare name as the only view so
-called. A view reading only tables (or unknown names) has depth 1;
-otherwise its depth is one more than the deepest view it reads. Each round
-settles the views whose reads are all settled. When a round settles none,
-the rest lie on or behind a cycle and are reported with NULL depth.
+"""What views read, found in the scripts that create them.
+
+A definition runs from CREATE VIEW to its semicolon. It reads the objects named after
+FROM and JOIN, comma lists included, once comments and literals are removed. A name
+that the definition's own WITH introduces is no object. Names are compared upper-cased and
+unquoted. Parts that a name leaves out are those of the reading view's own name, or else
+of its folder. A view with neither reads a bare name as the only view so called. A list
+that goes on after a subquery is not followed.
 """
 
 from __future__ import annotations
@@ -16,31 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrlake.functions.text import TOKEN_RE
-from hrlake.session import ensure_checkpoint_dir
+from hrlake.functions.text import NAME_RE, code_only, plain_name
+from hrlake.operators.ordering import number_by_order
+from hrlake.operators.statements import classify_paths
+from hrlake.session import ensure_checkpoint_dir, job_folder
 
-_NAME = r'"?[\p{L}\p{N}_$]+"?(?:\s*\.\s*"?[\p{L}\p{N}_$]+"?)*'
-_DEFINES_RE = rf"(?i)\bcreate\s+(?:or\s+replace\s+)?(?:secure\s+|materialized\s+)?view\s+(?:if\s+not\s+exists\s+)?({_NAME})"
-_ALIASED = rf"{_NAME}(?:\s+(?:as\s+)?(?!(?:join|inner|left|right|full|cross|natural)\b)[\p{{L}}_][\p{{L}}\p{{N}}_$]*)?"
-_READS_RE = rf"(?i)\b(?:from|join)\s+({_ALIASED}(?:\s*,\s*{_ALIASED})*)"
-
-
-def code_only(text: Column) -> Column:
-    """The text without comments, string literals and $$ bodies."""
-    tokens = F.regexp_extract_all(text, F.lit(TOKEN_RE), 0)
-    kept = F.filter(
-        tokens,
-        lambda t: ~(
-            t.startswith("--") | t.startswith("/*") | t.startswith("'") | t.startswith("$$")
-        ),
-    )
-    return F.array_join(kept, "")
+_DEFINES_RE = rf"(?i)\bcreate\s+(?:or\s+replace\s+)?(?:secure\s+|materialized\s+|recursive\s+)*view\s+(?:if\s+not\s+exists\s+)?({NAME_RE})"
+_AFTER_TABLE = (
+    "join inner left right full cross natural where on using group order having limit qualify union except intersect"
+)
+_ALIAS_RE = rf"(?:as\s+)?(?!(?:{'|'.join(_AFTER_TABLE.split())})\b)[\p{{L}}_][\p{{L}}\p{{N}}_$]*(?:\s*\([^()]*\))?"
+_ALIASED_RE = rf"{NAME_RE}(?:\s+{_ALIAS_RE})?"
+_READS_RE = rf"(?i)\b(?:from|join)\s+({_ALIASED_RE}(?:\s*,\s*{_ALIASED_RE})*)"
+_WITH_RE = rf"(?i)(?:\bwith\s+(?:recursive\s+)?|,\s*)({NAME_RE})\s*(?:\([^()]*\)\s*)?as\s*\("
 
 
 def object_parts(name: Column) -> Column:
-    """Dotted parts of a name or an aliased name, unquoted and upper-cased."""
-    bare = F.regexp_extract(name, rf"^\s*({_NAME})", 1)
-    return F.split(F.upper(F.regexp_replace(bare, r'[\s"]', "")), r"\.")
+    """Dotted parts of a name, unquoted and upper-cased."""
+    parts = F.regexp_extract_all(name, F.lit(r'"((?:[^"]++|"")*+)"|([\p{L}\p{N}_$]+)'), 0)
+    return F.transform(parts, lambda p: F.upper(plain_name(F.btrim(p, F.lit('"')))))
 
 
 def full_name(parts: Column, home: Column) -> Column:
@@ -49,77 +40,160 @@ def full_name(parts: Column, home: Column) -> Column:
     return F.array_join(F.concat(F.slice(home, F.lit(1), missing), parts), ".")
 
 
-def view_references(script_files: DataFrame) -> DataFrame:
-    """One row per view script: path, view name and the full names it reads."""
-    code = code_only(F.col("sql_text"))
+def view_references(scripts: DataFrame) -> DataFrame:
+    """One row per view that a script creates: path, view_name, view and the names it reads."""
+    definitions = F.regexp_extract_all(code_only(F.col("sql_text")), F.lit(_DEFINES_RE + "[^;]*"), 0)
     folders = F.split(F.upper("path"), "/")
     folder = F.when(F.size(folders) >= 4, F.slice(folders, 1, 2)).otherwise(F.array(F.lit(""), F.lit("")))
-    named = script_files.select(
+    found = scripts.select("path", folder.alias("folder"), F.explode(definitions).alias("definition"))
+    lists = F.regexp_extract_all("definition", F.lit(_READS_RE), 1)
+    items = F.flatten(F.transform(lists, lambda x: F.regexp_extract_all(x, F.lit(rf"(?:\A|,)\s*({NAME_RE})"), 1)))
+    named = found.select(
         "path",
-        object_parts(F.regexp_extract(code, _DEFINES_RE, 1)).alias("parts"),
-        F.flatten(
-            F.transform(F.regexp_extract_all(code, F.lit(_READS_RE), 1), lambda x: F.split(x, ","))
-        ).alias("reads"),
-        folder.alias("folder"),
-    ).where(F.element_at("parts", -1) != "")
-    own = named.select(
-        "path", "reads", F.element_at("parts", -1).alias("view_name"), full_name(F.col("parts"), F.col("folder")).alias("view")
+        "folder",
+        object_parts(F.regexp_extract("definition", _DEFINES_RE, 1)).alias("parts"),
+        F.transform(items, object_parts).alias("reads"),
+        F.transform(F.regexp_extract_all("definition", F.lit(_WITH_RE), 1), object_parts).alias("own"),
     )
-    return own.select(
+    home = F.split(full_name(F.col("parts"), F.col("folder")), r"\.")
+    objects = F.filter("reads", lambda parts: ~F.array_contains("own", parts))
+    return named.select(
         "path",
-        "view_name",
-        "view",
-        F.array_distinct(
-            F.transform("reads", lambda x: full_name(object_parts(x), F.split("view", r"\.")))
-        ).alias("reads"),
+        F.element_at("parts", -1).alias("view_name"),
+        full_name(F.col("parts"), F.col("folder")).alias("view"),
+        F.array_distinct(F.transform(objects, lambda parts: full_name(parts, home))).alias("reads"),
     )
 
 
-def view_dependency_order(spark: SparkSession, script_files: DataFrame) -> DataFrame:
-    """path, view_name, n_view_reads, depth (NULL on or behind a cycle).
-
-    A round joins the open reads with the views the last round settled, so
-    there are as many rounds as levels. Tables are checkpointed every round
-    to keep the plan short.
-    """
-    ensure_checkpoint_dir(spark)
-    scripts = view_references(script_files).checkpoint()
-    views = scripts.select("view").distinct()
-    named = F.substring_index("ref", ".", -1)
+def view_reads(references: DataFrame) -> DataFrame:
+    """Distinct (path, view, ref): each name that a view reads, in full."""
     only = (
-        views.groupBy(F.substring_index("view", ".", -1).alias("name"))
-        .agg(F.min("view").alias("only"), F.count(F.lit(1)).alias("n"))
+        references.select("view").distinct()
+        .groupBy(F.substring_index("view", ".", -1).alias("name"))
+        .agg(F.min("view").alias("only"), F.count("*").alias("n"))
         .where("n = 1")
     )
-    reads = (
-        scripts.select("view", F.explode("reads").alias("ref"))
-        .withColumn("name", F.when(F.startswith("ref", F.lit("..")), named))
+    bare = F.when(F.startswith("ref", F.lit("..")), F.substring_index("ref", ".", -1))
+    return (
+        references.select("path", "view", F.explode("reads").alias("ref"))
+        .withColumn("name", bare)
         .join(only, "name", "left")
-        .select("view", F.coalesce("only", "ref").alias("ref"))
-        .where(F.col("ref") != F.col("view"))
-        .join(views.select(F.col("view").alias("ref")), "ref", "left_semi")
+        .select("path", "view", F.coalesce("only", "ref").alias("ref"))
+        .distinct()
+    )
+
+
+def depths(needs: DataFrame) -> DataFrame:
+    """(item, depth) of everything in ``needs``, which has the columns item and needed.
+
+    What needs nothing has depth 0, anything else one more than the deepest it needs. Items
+    on a cycle, or that need one, are left out. There is one round per level. A round finds
+    the items of which all needs are settled, and is stored to keep the plan short.
+    """
+    ensure_checkpoint_dir(needs.sparkSession)
+    needs = needs.distinct()
+    needs = needs.join(needs.groupBy("item").agg(F.count("*").alias("n_needed")), "item").checkpoint()
+    free = needs.select(F.col("needed").alias("item")).distinct().join(needs, "item", "left_anti")
+    free = free.withColumn("depth", F.lit(0)).checkpoint()
+    settled, n_settled = free, -1
+    while (n := settled.count()) > n_settled:
+        n_settled = n
+        ready = (
+            needs.join(settled.withColumnRenamed("item", "needed"), "needed")
+            .groupBy("item", "n_needed")
+            .agg(F.count("*").alias("n"), (F.max("depth") + 1).alias("depth"))
+            .where("n = n_needed")
+        )
+        settled = free.unionByName(ready.select("item", "depth")).checkpoint()
+    return settled
+
+
+def _with_depth(df: DataFrame, key: str, needs: DataFrame) -> DataFrame:
+    """Add the depth of ``key``: 0 where it needs nothing, NULL on or behind a cycle."""
+    needing = needs.select(F.col("item").alias(key)).distinct().withColumn("needing", F.lit(True))
+    found = depths(needs).withColumnRenamed("item", key)
+    depth = F.when(F.col("needing"), F.col("depth")).otherwise(0)
+    return df.join(needing, key, "left").join(found, key, "left").withColumn("depth", depth).drop("needing")
+
+
+def view_dependency_order(spark: SparkSession, scripts: DataFrame) -> DataFrame:
+    """path, view_name, n_view_reads and depth of every view: 1 if it reads no other view,
+    else one more than the deepest it reads, and NULL on or behind a cycle.
+
+    What a view reads of itself does not count.
+    """
+    ensure_checkpoint_dir(spark)
+    references = view_references(scripts).checkpoint()
+    views = references.select("view").distinct()
+    reads = (
+        view_reads(references)
+        .where("ref != view")
+        .join(views.withColumnRenamed("view", "ref"), "ref", "left_semi")
+        .select(F.col("view").alias("item"), F.col("ref").alias("needed"))
         .distinct()
         .checkpoint()
     )
-    level = 1
-    settled = views.join(reads, "view", "left_anti").withColumn("depth", F.lit(level)).checkpoint()
-    waiting = reads
-    while True:
-        # Reads still open after this level; views left without any are next.
-        rest = waiting.join(
-            settled.where(F.col("depth") == level).select(F.col("view").alias("ref")), "ref", "left_anti"
-        ).checkpoint()
-        level += 1
-        ready = waiting.select("view").distinct().join(rest, "view", "left_anti")
-        ready = ready.withColumn("depth", F.lit(level)).checkpoint()
-        if ready.isEmpty():
-            break
-        settled, waiting = settled.unionByName(ready).checkpoint(), rest
-    counts = reads.groupBy("view").agg(F.count(F.lit(1)).alias("n_view_reads"))
+    counts = reads.groupBy(F.col("item").alias("view")).agg(F.count("*").alias("n_view_reads"))
     return (
-        scripts.join(settled, "view", "left")
+        _with_depth(references, "view", reads)
         .join(counts, "view", "left")
-        .select(
-            "path", "view_name", F.coalesce("n_view_reads", F.lit(0)).alias("n_view_reads"), "depth"
-        )
+        .select("path", "view_name", F.coalesce("n_view_reads", F.lit(0)).alias("n_view_reads"), (F.col("depth") + 1).alias("depth"))
+    )
+
+
+def sorted_release_list(scripts: DataFrame) -> DataFrame:
+    """All scripts of a deploy category, numbered so that none comes before one it needs.
+
+    A script needs every other script that creates a view which one of its own views
+    reads. Categories come in deploy order. Within one, scripts are ordered by depth (NULL,
+    for those on or behind a cycle, last) and path. ``scripts`` has one row per path.
+    """
+    ensure_checkpoint_dir(scripts.sparkSession)
+    references = view_references(scripts).checkpoint()
+    creators = references.select(F.col("view").alias("ref"), F.col("path").alias("needed")).distinct()
+    needs = (
+        view_reads(references)
+        .join(creators, "ref")
+        .where("path != needed")
+        .select(F.col("path").alias("item"), "needed")
+        .distinct()
+        .checkpoint()
+    )
+    listed = _with_depth(classify_paths(scripts.select("path")), "path", needs)
+    listed = listed.withColumn("no_depth", F.col("depth").isNull())
+    return number_by_order(listed, ["category_rank", "no_depth", "depth", "path"], "line_no").select(
+        "line_no", "path", "category", "category_rank", "depth"
     )
+
+
+def drop_impact(scripts: DataFrame) -> DataFrame:
+    """For each table that views read: the views that break without it, and how far off.
+
+    n_steps is the smallest number of reads from the view to the table. Every round
+    goes one read further and stores only pairs not met before. So rings end, and the
+    rounds are as many as the longest of these distances.
+    """
+    spark = scripts.sparkSession
+    ensure_checkpoint_dir(spark)
+    references = view_references(scripts).checkpoint()
+    reads = view_reads(references).select("view", "ref").distinct().checkpoint()
+    views = references.select(F.col("view").alias("ref")).distinct()
+    folder = job_folder(spark, "drop-impact", fresh=True)
+    schema = "table_name string, view_name string, n_steps int"
+
+    found = reads.join(views, "ref", "left_anti").select(F.col("ref").alias("table_name"), F.col("view").alias("view_name"))
+    steps = 1
+    while True:
+        found.withColumn("n_steps", F.lit(steps)).write.parquet(f"{folder}/step={steps}")
+        reached = spark.read.schema(schema).parquet(*(f"{folder}/step={i}" for i in range(1, steps + 1)))
+        last = spark.read.schema(schema).parquet(f"{folder}/step={steps}")
+        if last.isEmpty():
+            return reached
+        found = (
+            last.withColumnRenamed("view_name", "ref")
+            .join(reads, "ref")
+            .select("table_name", F.col("view").alias("view_name"))
+            .distinct()
+            .join(reached, ["table_name", "view_name"], "left_anti")
+        )
+        steps += 1

@@ -149,3 +149,40 @@ def merge_timesheets(timesheets: DataFrame, winners: DataFrame) -> DataFrame:
     """
     kept = timesheets.join(winners.select("timesheet_id"), "timesheet_id", "left_anti")
     return kept.select(TIMESHEET_COLUMNS).unionByName(winners.select(TIMESHEET_COLUMNS))
+
+
+def load_audit(
+    feed: DataFrame, conformed: DataFrame, winners: DataFrame, timesheets: DataFrame
+) -> DataFrame:
+    """What became of every delivered line, counted per export file.
+
+    ``conformed`` has the feed's distinct lines with their errors, ``winners`` the line that
+    each timesheet_id takes, and ``timesheets`` the rows before the load. A line was delivered
+    again, has errors, lost to another line, or updated or inserted an entry. Every
+    table is counted on its own, so only counts per file are joined.
+    """
+    delivered = feed.groupBy("source_file").agg(F.count("*").alias("n_lines"))
+    distinct = conformed.groupBy("source_file").agg(
+        F.count("*").alias("n_distinct"), F.count_if(F.size("errors") > 0).alias("n_quarantined")
+    )
+    before = timesheets.select("timesheet_id").distinct().withColumn("held", F.lit(True))
+    won = (
+        winners.select("timesheet_id", "source_file")
+        .join(before, "timesheet_id", "left")
+        .groupBy("source_file")
+        .agg(F.count("held").alias("n_updated"), F.count_if(F.col("held").isNull()).alias("n_inserted"))
+    )
+    updated, inserted = (F.coalesce(c, F.lit(0)) for c in ("n_updated", "n_inserted"))
+    return (
+        delivered.join(distinct, "source_file")
+        .join(won, "source_file", "left")
+        .select(
+            "source_file",
+            "n_lines",
+            (F.col("n_lines") - F.col("n_distinct")).alias("n_repeats"),
+            "n_quarantined",
+            (F.col("n_distinct") - F.col("n_quarantined") - updated - inserted).alias("n_superseded"),
+            updated.alias("n_updated"),
+            inserted.alias("n_inserted"),
+        )
+    )

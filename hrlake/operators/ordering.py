@@ -44,3 +44,9 @@ def with_previous(df: DataFrame, order: list[str], columns: list[str], name: str
         .withColumn(name, F.coalesce(here, F.col("_last")))
         .drop("_range", "_row", "_last")
     )
+
+
+def number_by_order(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Number the rows from 1 without gaps."""
+    numbered = with_total_before(df, order, F.lit(1), name)
+    return numbered.withColumn(name, F.col(name) + 1)

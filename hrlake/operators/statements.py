@@ -22,8 +22,10 @@ from hrlake.functions.text import (
     normalize_newlines,
     preview,
     split_statements,
+    statement_target,
     strip_ws,
 )
+from hrlake.operators.ordering import with_total_before
 from hrlake.session import ensure_checkpoint_dir
 
 # Deploy categories in deploy order; a path belongs to the first whose word
@@ -259,3 +261,39 @@ def identical_scripts(script_files: DataFrame) -> DataFrame:
         .where("n_scripts > 1")
     )
     return scripts.join(groups, "digest").select("path", "first_path", "n_scripts")
+
+
+def current_scripts(script_files: DataFrame, view_scripts: DataFrame) -> DataFrame:
+    """All scripts by path; a view script takes the place of a script file of its path."""
+    columns = ["path", "sql_text"]
+    others = script_files.select(columns).join(view_scripts.select("path"), "path", "left_anti")
+    return view_scripts.select(columns).unionByName(others)
+
+
+def deploy_release_plan(
+    release_lines: DataFrame, script_files: DataFrame, database: str = "HRDB", schema: str = "STAFF"
+) -> DataFrame:
+    """Every statement a deploy sends, numbered in sending order, with its target.
+
+    For each found line, in deploy order, come a USE DATABASE, a USE SCHEMA and the
+    script's statements. Lines are numbered by how many statements come before
+    them. So the texts themselves need no sorting.
+    """
+    statements = split_statements(normalize_newlines(F.col("sql_text")))
+    scripts = script_files.select("path", statements.alias("stmts"))
+    lines = found_lines(release_lines, script_files)
+    sizes = lines.join(scripts.select("path", (F.size("stmts") + 2).alias("n_sent")), "path")
+    placed = with_total_before(sizes, ["category_rank", "line_no"], F.col("n_sent"), "before")
+    use = F.array(F.lit(f"USE DATABASE {database}"), F.lit(f"USE SCHEMA {schema}"))
+    return (
+        placed.join(scripts, "path")
+        .select("before", "line_no", "path", "category", F.posexplode(F.concat(use, "stmts")).alias("pos", "stmt"))
+        .select(
+            (F.col("before") + F.col("pos") + 1).alias("seq"),
+            "line_no",
+            "path",
+            "category",
+            "stmt",
+            statement_target(F.col("stmt")).alias("target"),
+        )
+    )

@@ -118,6 +118,42 @@ def view_dependency_order(spark: SparkSession, root: str) -> DataFrame:
     return dependencies.view_dependency_order(spark, _t(spark, root, "script_files"))
 
 
+def _current_scripts(spark: SparkSession, root: str) -> DataFrame:
+    return statements.current_scripts(_t(spark, root, "script_files"), _t(spark, root, "view_scripts"))
+
+
+def deploy_release_plan(
+    spark: SparkSession, root: str, database: str = "HRDB", schema: str = "STAFF"
+) -> DataFrame:
+    """Every statement a deploy of the release list sends, in order, with its target."""
+    return statements.deploy_release_plan(
+        _t(spark, root, "release_lines"), _t(spark, root, "script_files"), database, schema
+    )
+
+
+def ddl_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """What an export of the catalog would add to, change in or leave of the script files."""
+    return ddl.ddl_drift_report(_t(spark, root, "catalog_objects"), _current_scripts(spark, root))
+
+
+def sorted_release_list(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Release list for a full rebuild, also stored as text with one path per line.
+
+    Read in the order of their names, the files under ``location`` give the list in
+    order.
+    """
+    location = location or job_folder(spark, "release_list", fresh=True)
+    listed = dependencies.sorted_release_list(_current_scripts(spark, root)).checkpoint()
+    in_order = listed.repartitionByRange("line_no").sortWithinPartitions("line_no")
+    in_order.select("path").write.text(location)
+    return listed
+
+
+def drop_impact(spark: SparkSession, root: str) -> DataFrame:
+    """The views that break when a table is dropped, directly or through other views."""
+    return dependencies.drop_impact(_current_scripts(spark, root))
+
+
 def skipped_ddl_objects(spark: SparkSession, root: str) -> DataFrame:
     """Exportable objects of user schemas whose DDL could not be fetched;
     an export skips them, so they are missing from the snapshot."""

@@ -140,5 +140,6 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "timesheet_feed": TIMESHEET_FEED_SCHEMA,
     "release_lines": RELEASE_LINES_SCHEMA,
     "script_files": SCRIPT_FILES_SCHEMA,
+    "view_scripts": SCRIPT_FILES_SCHEMA,
     "catalog_objects": CATALOG_OBJECTS_SCHEMA,
 }

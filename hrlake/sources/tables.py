@@ -76,6 +76,8 @@ def _guarded(df: DataFrame, spec: TableSpec) -> DataFrame:
 # Database that holds the tables written by jobs; session views of the
 # source tables keep the bare names.
 DATABASE = "hr"
+# Table property that names the folder whose jobs may replace the table.
+FOLDER_PROPERTY = "written.to"
 
 
 def qualified(name: str, database: str = DATABASE) -> str:
@@ -83,16 +85,25 @@ def qualified(name: str, database: str = DATABASE) -> str:
 
 
 def _register_location(
-    spark: SparkSession, name: str, schema: StructType, location: str, database: str
+    spark: SparkSession, name: str, schema: StructType, folder: str, location: str, database: str
 ) -> None:
+    """Point the table at its new rows in one step; readers always find a table.
+
+    A table that was created for another folder is left alone.
+    """
+    table = qualified(name, database)
+    if spark.catalog.tableExists(table):
+        properties = dict(map(tuple, spark.sql(f"SHOW TBLPROPERTIES {table}").collect()))
+        if properties.get(FOLDER_PROPERTY) != folder:
+            raise ValueError(f"{table} belongs to another folder than {folder}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        return
     # The database folder only matters for managed tables; ours are all
     # external, so it is put beside the data instead of in the warehouse.
-    db_location = location.rsplit("/", 2)[0] + f"/{database}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{db_location}'")
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(name, database)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}/{database}.db'")
     spark.sql(
-        f"CREATE TABLE {qualified(name, database)} ({schema.toDDL()}) "
-        f"USING parquet LOCATION '{location}'"
+        f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION '{location}' "
+        f"TBLPROPERTIES ('{FOLDER_PROPERTY}' = '{folder}')"
     )
 
 
@@ -112,9 +123,10 @@ def replace_table(
     """
     if df is None:
         df = spark.createDataFrame([], spec.schema)
-    location = f"{folder.rstrip('/')}/{spec.name}/v={uuid.uuid4().hex}"
+    folder = folder.rstrip("/")
+    location = f"{folder}/{spec.name}/v={uuid.uuid4().hex}"
     _guarded(df, spec).write.mode("errorifexists").parquet(location)
-    _register_location(spark, spec.name, spec.schema, location, database)
+    _register_location(spark, spec.name, spec.schema, folder, location, database)
     return spark.table(qualified(spec.name, database))
 
 
@@ -126,6 +138,20 @@ def append_rows(
     return spark.table(qualified(spec.name, database))
 
 
+def append_load(
+    spark: SparkSession, spec: TableSpec, df: DataFrame, folder: str, load: str
+) -> DataFrame:
+    """Add the rows of one load to the table under ``folder`` and return all its rows.
+
+    Each load has a partition of its own. Writing a load again replaces that partition
+    and leaves the others as they are.
+    """
+    rows = _guarded(df, spec).withColumn("load", F.lit(load))
+    writer = rows.write.partitionBy("load").mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(folder)
+    return spark.read.schema(spec.schema).parquet(folder).select(spec.columns)
+
+
 def replace_view(spark: SparkSession, name: str, columns: list[str], query: str) -> DataFrame:
     """Create or replace a view from SQL text, renaming columns by position.
 
