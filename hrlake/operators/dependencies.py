@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hrlake.functions.text import NAME_RE, code_only, plain_name
 from hrlake.operators.ordering import number_by_order
 from hrlake.operators.statements import classify_paths
-from hrlake.session import ensure_checkpoint_dir, job_folder
+from hrlake.session import job_folder, stored
 
 _DEFINES_RE = rf"(?i)\bcreate\s+(?:or\s+replace\s+)?(?:secure\s+|materialized\s+|recursive\s+)*view\s+(?:if\s+not\s+exists\s+)?({NAME_RE})"
 _AFTER_TABLE = (
@@ -27,6 +27,8 @@ _ALIASED_RE = rf"{NAME_RE}(?:\s+{_ALIAS_RE})?"
 _READS_RE = rf"(?i)\b(?:from|join)\s+({_ALIASED_RE}(?:\s*,\s*{_ALIASED_RE})*)"
 _WITH_RE = rf"(?i)(?:\bwith\s+(?:recursive\s+)?|,\s*)({NAME_RE})\s*(?:\([^()]*\)\s*)?as\s*\("
 
+LEVELS_AT_ONCE = 5
+
 
 def object_parts(name: Column) -> Column:
     """Dotted parts of a name, unquoted and upper-cased."""
@@ -47,7 +49,10 @@ def view_references(scripts: DataFrame) -> DataFrame:
     folder = F.when(F.size(folders) >= 4, F.slice(folders, 1, 2)).otherwise(F.array(F.lit(""), F.lit("")))
     found = scripts.select("path", folder.alias("folder"), F.explode(definitions).alias("definition"))
     lists = F.regexp_extract_all("definition", F.lit(_READS_RE), 1)
-    items = F.flatten(F.transform(lists, lambda x: F.regexp_extract_all(x, F.lit(rf"(?:\A|,)\s*({NAME_RE})"), 1)))
+    without_columns = lambda x: F.regexp_replace(x, r"\([^()]*\)", "")
+    items = F.flatten(
+        F.transform(lists, lambda x: F.regexp_extract_all(without_columns(x), F.lit(rf"(?:\A|,)\s*({NAME_RE})"), 1))
+    )
     named = found.select(
         "path",
         "folder",
@@ -87,24 +92,25 @@ def depths(needs: DataFrame) -> DataFrame:
     """(item, depth) of everything in ``needs``, which has the columns item and needed.
 
     What needs nothing has depth 0, anything else one more than the deepest it needs. Items
-    on a cycle, or that need one, are left out. There is one round per level. A round finds
-    the items of which all needs are settled, and is stored to keep the plan short.
+    on a cycle, or that need one, are left out. A level has the items of which all needs lie
+    in earlier ones. Levels are stored a few at a time, which keeps the plan short.
     """
-    ensure_checkpoint_dir(needs.sparkSession)
     needs = needs.distinct()
-    needs = needs.join(needs.groupBy("item").agg(F.count("*").alias("n_needed")), "item").checkpoint()
+    needs = stored(needs.join(needs.groupBy("item").agg(F.count("*").alias("n_needed")), "item"), "needs")
     free = needs.select(F.col("needed").alias("item")).distinct().join(needs, "item", "left_anti")
-    free = free.withColumn("depth", F.lit(0)).checkpoint()
-    settled, n_settled = free, -1
+    settled = free = stored(free.withColumn("depth", F.lit(0)), "depths")
+    n_settled = -1
     while (n := settled.count()) > n_settled:
         n_settled = n
-        ready = (
-            needs.join(settled.withColumnRenamed("item", "needed"), "needed")
-            .groupBy("item", "n_needed")
-            .agg(F.count("*").alias("n"), (F.max("depth") + 1).alias("depth"))
-            .where("n = n_needed")
-        )
-        settled = free.unionByName(ready.select("item", "depth")).checkpoint()
+        for _ in range(LEVELS_AT_ONCE):
+            ready = (
+                needs.join(settled.withColumnRenamed("item", "needed"), "needed")
+                .groupBy("item", "n_needed")
+                .agg(F.count("*").alias("n"), (F.max("depth") + 1).alias("depth"))
+                .where("n = n_needed")
+            )
+            settled = free.unionByName(ready.select("item", "depth"))
+        settled = stored(settled, "depths")
     return settled
 
 
@@ -122,16 +128,15 @@ def view_dependency_order(spark: SparkSession, scripts: DataFrame) -> DataFrame:
 
     What a view reads of itself does not count.
     """
-    ensure_checkpoint_dir(spark)
-    references = view_references(scripts).checkpoint()
+    references = stored(view_references(scripts), "view-references")
     views = references.select("view").distinct()
-    reads = (
+    reads = stored(
         view_reads(references)
         .where("ref != view")
         .join(views.withColumnRenamed("view", "ref"), "ref", "left_semi")
         .select(F.col("view").alias("item"), F.col("ref").alias("needed"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "view-reads",
     )
     counts = reads.groupBy(F.col("item").alias("view")).agg(F.count("*").alias("n_view_reads"))
     return (
@@ -148,16 +153,15 @@ def sorted_release_list(scripts: DataFrame) -> DataFrame:
     reads. Categories come in deploy order. Within one, scripts are ordered by depth (NULL,
     for those on or behind a cycle, last) and path. ``scripts`` has one row per path.
     """
-    ensure_checkpoint_dir(scripts.sparkSession)
-    references = view_references(scripts).checkpoint()
+    references = stored(view_references(scripts), "view-references")
     creators = references.select(F.col("view").alias("ref"), F.col("path").alias("needed")).distinct()
-    needs = (
+    needs = stored(
         view_reads(references)
         .join(creators, "ref")
         .where("path != needed")
         .select(F.col("path").alias("item"), "needed")
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "script-needs",
     )
     listed = _with_depth(classify_paths(scripts.select("path")), "path", needs)
     listed = listed.withColumn("no_depth", F.col("depth").isNull())
@@ -174,9 +178,8 @@ def drop_impact(scripts: DataFrame) -> DataFrame:
     rounds are as many as the longest of these distances.
     """
     spark = scripts.sparkSession
-    ensure_checkpoint_dir(spark)
-    references = view_references(scripts).checkpoint()
-    reads = view_reads(references).select("view", "ref").distinct().checkpoint()
+    references = stored(view_references(scripts), "view-references")
+    reads = stored(view_reads(references).select("view", "ref").distinct(), "view-reads")
     views = references.select(F.col("view").alias("ref")).distinct()
     folder = job_folder(spark, "drop-impact", fresh=True)
     schema = "table_name string, view_name string, n_steps int"

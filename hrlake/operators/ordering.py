@@ -13,13 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrlake.session import ensure_checkpoint_dir
+from hrlake.session import stored
 
 
 def _ranges(df: DataFrame, order: list[str]) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranges.withColumn("_range", F.spark_partition_id()).checkpoint()
+    return stored(ranges.withColumn("_range", F.spark_partition_id()), "ordered-ranges")
 
 
 def with_total_before(df: DataFrame, order: list[str], amount: Column, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.operators import ddl, dependencies, similarity, statements
-from hrlake.session import job_folder
+from hrlake.session import job_folder, stored
 from hrlake.sources import snapshot
 from hrlake.sources.tables import read_table
 
@@ -143,7 +143,7 @@ def sorted_release_list(spark: SparkSession, root: str, location: str | None = N
     order.
     """
     location = location or job_folder(spark, "release_list", fresh=True)
-    listed = dependencies.sorted_release_list(_current_scripts(spark, root)).checkpoint()
+    listed = stored(dependencies.sorted_release_list(_current_scripts(spark, root)), "release_list")
     in_order = listed.repartitionByRange("line_no").sortWithinPartitions("line_no")
     in_order.select("path").write.text(location)
     return listed

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. AQE re-plans joins from runtime sizes
 # (broadcasting a side only once its measured size is under the threshold)
@@ -68,3 +68,14 @@ def job_folder(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """
     base = f"{checkpoint_root(spark)}/hrlake/{job}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the job and read it back.
+
+    What follows starts from files of known size: nothing above is worked out twice
+    or lost with an executor, and small tables can be broadcast.
+    """
+    path = job_folder(df.sparkSession, job, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
