@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hrlake.session import job_folder
 from hrlake.sources.streams import read_table_stream
 from hrlake.sources.tables import read_table
-from hrlake.streaming import jobs
+from hrlake.streaming import jobs, waiting_entries, weekly_hours
 from hrlake.streaming.feed_upsert import FeedUpsert
 
 
@@ -82,3 +82,23 @@ def timesheet_feed_stream_upsert(
     upsert.initialize(read_table(spark, root, "timesheets"))
     upsert.start(read_table_stream(spark, root, "timesheet_feed")).awaitTermination()
     return upsert.merged()
+
+
+def weekly_hours_stream(
+    spark: SparkSession, root: str, folder: str | None = None, close_after_days: int = 14
+) -> DataFrame:
+    """Weekly hours per employee as they stood when the week was closed, and its late lines."""
+    folder = _folder(spark, "weekly_hours_stream", folder)
+    feed = read_table_stream(spark, root, "timesheet_feed")
+    weekly_hours.start_weekly_hours(feed, folder, close_after_days).awaitTermination()
+    return weekly_hours.weekly_hours(weekly_hours.stored_lines(spark, folder), close_after_days)
+
+
+def unmatched_timesheets_stream(
+    spark: SparkSession, root: str, folder: str | None = None
+) -> DataFrame:
+    """Time entries still waiting for their employee or project record."""
+    folder = _folder(spark, "unmatched_timesheets_stream", folder)
+    streams = [read_table_stream(spark, root, name) for name in ("timesheets", "employees", "projects")]
+    waiting_entries.start_waiting_entries(waiting_entries.arrivals(*streams), folder).awaitTermination()
+    return waiting_entries.waiting_entries(spark, folder)
