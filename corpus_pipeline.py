@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hrlake.llm.line_dedup import drop_repeated_lines
 from hrlake.llm.packing import pack_documents
 from hrlake.llm.quality import keep_good_documents
-from hrlake.llm.repeated_passages import drop_repeated_passages, whole_characters
+from hrlake.llm.repeated_passages import drop_repeated_passages
 from hrlake.llm.simhash import drop_near_duplicates
 from hrlake.llm.spaced_encoder import read_tokenizer
 from hrlake.llm.staging import read_corpus, staged
@@ -47,9 +47,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Remove passages of PASSAGE_BYTES that occur more than once, and texts made up of them."""
-    text = whole_characters(F.col("kept"))
-    something_left = (F.col("n_removed") == 0) | (F.trim(text) != "")
-    return _with_text(drop_repeated_passages(docs, PASSAGE_BYTES).where(something_left), text, docs)
+    something_left = (F.col("n_removed") == 0) | (F.trim("text") != "")
+    return _with_text(drop_repeated_passages(docs, PASSAGE_BYTES).where(something_left), F.col("text"), docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -294,9 +294,11 @@ def _without_ranges(text: pa.Array, ranges: pa.Array) -> pa.Array:
             removed += max(last - max(first, end), 0)
             done = end = max(end, last)
         kept.append(data[done:])
-        rows.append({"kept": b"".join(kept), "n_bytes": len(data), "n_removed": removed, "n_spans": spans})
-    kind = [("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
-    return pa.array(rows, pa.struct(kind))
+        left = b"".join(kept)
+        rows.append((left, left.decode(errors="ignore"), len(data), removed, spans))
+    kinds = (pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+    columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)] or [pa.array([], kind) for kind in kinds]
+    return pa.StructArray.from_arrays(columns, ["kept", "text", "n_bytes", "n_removed", "n_spans"])
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -304,9 +306,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Every copy goes, the first one included, whether in the same document or
     another. Passages are judged on the input, so removals do not depend on each
-    other. Returns (row, kept, n_bytes, n_removed, n_spans): ``row`` is the input row
-    with all its columns, ``kept`` the remaining bytes, which may begin or end within
-    a character, and n_spans the number of gaps. A NULL text has no bytes, and texts
+    other. Returns (row, kept, text, n_bytes, n_removed, n_spans): ``row`` is the input
+    row with all its columns, ``kept`` the remaining bytes, ``text`` these without
+    characters of which only a part is left, and n_spans the number of gaps. A NULL text has no bytes, and texts
     shorter than a window stay. Repeated rows are copies of each other.
     """
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("row_hash"))
@@ -316,7 +318,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
     )
     same = F.col("row.doc_id").eqNullSafe(ranges["doc_id"]) & (F.col("row_hash") == ranges["text_hash"])
-    without = F.arrow_udf(_without_ranges, "kept binary, n_bytes long, n_removed long, n_spans long")
+    without = F.arrow_udf(_without_ranges, "kept binary, text string, n_bytes long, n_removed long, n_spans long")
+    # So that a caller's filter on the result doesn't run the function a second time.
+    without = without.asNondeterministic()
     return (
         rows.join(ranges, same, "left")
         .select("row", without("row.text", "ranges").alias("result"))
@@ -324,15 +328,6 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def _whole_characters(kept: pa.Array) -> pa.Array:
-    return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
-
-
-def whole_characters(kept: Column) -> Column:
-    """Remaining bytes as text, without characters of which only a part is left."""
-    return F.arrow_udf(_whole_characters, "string")(kept)
-
-
 def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Removed bytes of each text in the documents table, and what stays of it."""
     return drop_repeated_passages(read_corpus(spark, tables, "documents")).select(
@@ -341,5 +336,5 @@ def documents_without_repeated_passages(spark: SparkSession, tables: str) -> Dat
         "n_removed",
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
-        whole_characters(F.col("kept")).alias("text"),
+        "text",
     )
