@@ -121,7 +121,6 @@ def _blocks(
                 size = 0
         if rows:
             yield handed_over(batch)
-    encoder.known.clear()  # the process may do other work next, and memory is short
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, capacity: int = 2048) -> DataFrame:
