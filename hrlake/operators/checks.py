@@ -142,6 +142,28 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def reasons_to_leave_out(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rows with ``reason``: the first constraint that keeps a row out, or NULL.
+
+    A key that different rows share keeps out all of them, since nothing tells which is
+    right. ``parents`` holds the rows kept of the tables that foreign keys refer to.
+    """
+    rows = df.select(spec.columns).distinct()
+    shared = duplicate_keys(rows, spec.key).select(F.col(spec.key).alias("_shared"))
+    judged = rows.join(shared, F.col(spec.key) == F.col("_shared"), "left")
+    long = reduce(lambda a, c: a | (F.char_length(c) > spec.lengths[c]), spec.lengths, F.lit(False))
+    reason = (
+        F.when(F.col(spec.key).isNull(), "null_key")
+        .when(long, "too_long")
+        .when(F.col("_shared").isNotNull(), "duplicate_key")
+    )
+    for i, fk in enumerate(spec.foreign_keys):
+        kept = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_parent{i}"))
+        judged = judged.join(kept, F.col(fk.column) == F.col(f"_parent{i}"), "left")
+        reason = reason.when(F.col(fk.column).isNotNull() & F.col(f"_parent{i}").isNull(), "orphan")
+    return judged.select(*spec.columns, reason.alias("reason"))
+
+
 def hours_out_of_range(timesheets: DataFrame, low: float = 0.0, high: float = 24.0) -> DataFrame:
     """Timesheet rows whose hours are negative or more than a day holds.
 

@@ -6,6 +6,8 @@ Parquet dataset per table) and returns the report as a DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from hrlake.operators import checks
 from hrlake.operators import hr as ops
 from hrlake.operators import salaries
 from hrlake.schema import HR_TABLES
+from hrlake.session import job_folder, stored
 from hrlake.sources.tables import read_table, register_sources, replace_view
+from hrlake.sources.versions import next_version
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -156,6 +160,32 @@ def hr_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return checks.constraint_violations(dict(zip(HR_TABLES, _tables(spark, root, *HR_TABLES))))
 
 
+def consistent_hr_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Copy the HR tables so that every declared constraint holds; returns the rows left out.
+
+    Parents come first, so rows that refer to a row left out follow it. Each run
+    writes a new version under ``folder``: the tables as <name>.parquet, then left_out.
+    """
+    version = next_version(folder or job_folder(spark, "consistent_hr_tables"))
+    kept: dict[str, DataFrame] = {}
+    left_out = []
+    for name in ("departments", "employees", "projects", "salary_history", "timesheets"):
+        spec = HR_TABLES[name]
+        judged = stored(checks.reasons_to_leave_out(read_table(spark, root, name), spec, kept), "judged-rows")
+        judged.where("reason IS NULL").drop("reason").write.parquet(f"{version}/{name}.parquet")
+        kept[name] = read_table(spark, version, name)
+        left_out.append(
+            judged.where("reason IS NOT NULL").select(
+                F.lit(name).alias("table_name"),
+                "reason",
+                F.col(spec.key).alias("row_key"),
+                F.array(*(F.col(c).cast("string") for c in spec.columns)).alias("row_values"),
+            )
+        )
+    reduce(DataFrame.unionByName, left_out).write.parquet(f"{version}/left_out")
+    return spark.read.parquet(f"{version}/left_out")
+
+
 def scan_hr_table(spark: SparkSession, root: str, name: str = "timesheets") -> DataFrame:
     """Every row of a named HR table, read through the session catalog."""
     if name not in HR_TABLES:
