@@ -183,25 +183,32 @@ def test_byte_pairs(docs, no_docs, rows):
     assert byte_pairs.encode_documents(no_docs, ranks).count() == 0
 
 
+def pieces(text):
+    edges = [n for n in (1, 2, 4, 8, 16, 32, 64) if n < len(text)]
+    sentences = re.findall(r"[^\n.!?。！？]{0,59}[^\n][.!?。！？]{0,7}", text)
+    return {*sentences, *("\n" + text[:n] for n in edges), *(text[-n:] + "\n" for n in edges)}
+
+
 def test_paragraph_sketches(spark):
-    texts = make_texts() + ["\n".join(f"line {i}" for i in range(300)), "\n".join(f"line {i}" for i in range(50, 420))]
-    pairs = [(i, a, b, None) for i, (a, b) in enumerate(zip(texts, texts[1:] + texts[:1]))]
+    texts = make_texts() + ["ab.cd.", "cd.ab.", "\n".join(f"line {i}" for i in range(300)), "\n".join(f"line {i}" for i in range(50, 420))]
+    pairs = [(i, a, b, a) for i, (a, b) in enumerate(zip(texts, texts[1:] + texts[:1]))]
     versions = spark.createDataFrame(pairs, "doc_id long, text string, edited_text string, next_text string")
-    sentences = lambda t: set(re.findall(r"[^\n.!?。！？]{0,59}[^\n][.!?。！？]{0,7}", t))
-    letters = lambda t: {f"\n\n{t}\n\n"[i : i + 3] for i in range(len(t) + 2)}
-    prints = {}
-    for r in paragraph_sketch.compare_versions(versions).collect():
-        a, b = (t or "" for t in pairs[r.doc_id][1:3])
-        parts = letters if min(len(a), len(b)) < 150 else sentences
-        assert r.near_edited == pytest.approx(len(parts(a) & parts(b)) / len(parts(a) | parts(b)))
-        assert prints.setdefault(r.fingerprint, sentences(a)) == sentences(a)
+    got, prints = paragraph_sketch.compare_versions(versions).collect(), {}
+    for r in got:
+        a, b = (pieces(t or "") for t in pairs[r.doc_id][1:3])
+        few = len(a ^ b) < 12  # every level can be peeled
+        assert r.near_edited == pytest.approx(len(a & b) / len(a | b) if a | b else 1, abs=1e-9 if few else 0.3)
+        assert r.near_next == 1 and prints.setdefault(r.fingerprint, a) == a
+    # The stored strings are enough to compare texts.
+    stored = spark.createDataFrame([(r.fingerprint, r.edited_fingerprint) for r in got], "a string, b string")
+    assert [x for x, in stored.select(paragraph_sketch.likeness("a", "b")).collect()] == [r.near_edited for r in got]
 
 
 def test_differing_digests_are_recovered(spark):
     lines = [f"This is line {i}" for i in range(900)]
     rows = [(n, "\n".join(lines[: 3 * n]), "\n".join(lines[n : 4 * n]), None) for n in (10, 40, 220)]
     versions = spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string")
-    own, edited = map(paragraph_sketch.sentence_digests, ("text", "edited_text"))
+    own, edited = map(paragraph_sketch.piece_digests, ("text", "edited_text"))
     want = versions.select("doc_id", own.alias("a"), edited.alias("b")).collect()
     got = {r.doc_id: r.edited_apart for r in paragraph_sketch.compare_versions(versions).collect()}
     assert {i: sorted(d) for i, d in got.items()} == {r.doc_id: sorted({*r.a} ^ {*r.b}) for r in want}
