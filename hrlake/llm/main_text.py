@@ -18,15 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrlake.llm.staging import read_corpus
+from hrlake.llm.staging import read_corpus, staged
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
+# Elements that hold no markup, only raw text up to their own closing tag.
+RAW_ENDS = {
+    tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title", "iframe", "noembed", "xmp")
+}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements that hold others and make up paths.
 CONTAINERS = frozenset(
@@ -39,68 +42,99 @@ TITLES = frozenset(("h1", "h2"))
 # Running text outside titles has this many characters at least and ends like a sentence.
 SENTENCE_CHARS, SENTENCE_ENDS = 30, tuple(".!?…:。！？\"”»'’)")
 SPACES = frozenset(("br", "img", "input", "wbr"))
-# Tags, and whole classes, ids and roles, of what is not the article.
-BESIDE_TAGS = frozenset("head nav header footer aside form menu dialog select button".split())
+# Elements without content, which are never closed.
+EMPTY = SPACES | frozenset("hr link meta area base col embed source track param".split())
+# Tags, and classes, ids and roles or their hyphenated parts, of what is not the article.
+BESIDE_TAGS = frozenset("head nav header footer aside form menu dialog select button svg template noscript".split())
 BESIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs"
     " header masthead footer sidebar widget notice cookie cookies consent gdpr alert popup modal newsletter subscribe"
     " share social related recommended comments comment replies disqus login search pagination toolbar"
-    " site-header site-footer page-header page-footer main-nav main-menu ad-banner ad-slot ad-container cookie-banner"
-    " cookie-notice cookie-consent comment-list comments-area related-posts related-articles social-share"
-    " share-buttons newsletter-signup".split()
+    " site-header page-header".split()
 )
+# A part does not count beside these words, as in "no-sidebar", nor "header", as in "article-header".
+STATES = frozenset("has no with without less open closed enabled disabled".split())
 # These hold the article whatever they are called.
 NEVER_BESIDE = frozenset(("html", "body", "main", "article"))
 
 
+def _is_beside(name: str) -> bool:
+    """Whether a class, id or role names something that is not the article."""
+    parts = [part.rstrip("0123456789") for part in re.split("[-_]+", name)]
+    return "-".join(filter(None, parts)) in BESIDE_NAMES or (
+        STATES.isdisjoint(parts) and not BESIDE_NAMES.isdisjoint({*parts} - {"header"})
+    )
+
+
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """A container's part of a path, and whether it lies beside the article."""
+    """An element's part of a path, and whether its name lies beside the article."""
     names = " ".join(filter(None, (x for found in NAMED.findall(attributes) for x in found))).lower()
     words = re.findall(r"[a-z]+", names)
-    named = not BESIDE_NAMES.isdisjoint(name.rstrip("-_0123456789") for name in names.split())
-    return ".".join([tag, *dict.fromkeys(words)]), tag in BESIDE_TAGS or (named and tag not in NEVER_BESIDE)
+    return ".".join([tag, *dict.fromkeys(words)]), tag not in NEVER_BESIDE and any(map(_is_beside, names.split()))
 
 
 def blocks(page: str) -> list[tuple[str, str, bool]]:
     """(container path, text, whether it is a title or running text) of the page's blocks in order.
 
-    What lies beside the article is left out.
+    What lies beside the article is left out. A self-closed element is empty, and one that
+    is never closed ends with the element around it.
     """
     found: list[tuple[str, str, bool]] = []
-    open_tags: list[tuple[str, str, bool]] = []  # tag, path, beside
+    # Tag, path and whether it lies beside: of containers, and of other elements that do.
+    open_tags: list[tuple[str, str, bool]] = [("", "", False)]
     text: list[str] = []
     title = False
+    unclosed: set[str] = set()  # raw elements without a closing tag in the rest of the page
 
     def end_block() -> None:
         words = html.unescape("".join(text)).split()
         text.clear()
-        if words and not (open_tags and open_tags[-1][2]):
+        if words:
             block = " ".join(words)
             running = title or (len(block) >= SENTENCE_CHARS and block.endswith(SENTENCE_ENDS))
-            found.append((open_tags[-1][1] if open_tags else "", block, running))
+            found.append((open_tags[-1][1], block, running))
+
+    def close(tag: str) -> None:
+        if any(tag == t for t, _, _ in open_tags):
+            while open_tags.pop()[0] != tag:
+                pass
 
     done = 0
-    for mark in MARKUP.finditer(page):
-        text.append(page[done : mark.start()])
+    while mark := MARKUP.search(page, done):
+        if not open_tags[-1][2]:
+            text.append(page[done : mark.start()])
         done = mark.end()
-        closing, tag, attributes = mark[2], (mark[3] or "").lower(), mark[4]
-        if tag in CONTAINERS:
-            end_block()
-            title = False
-            if not closing:
-                above = open_tags[-1] if open_tags else ("", "", False)
-                label, beside = _label(tag, attributes)
-                if not attributes.rstrip().endswith("/"):
-                    open_tags.append((tag, f"{above[1]}/{label}", above[2] or beside))
-            elif any(tag == t for t, _, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
-        elif tag in BLOCKS:
+        closing, tag, attributes = mark[1], (mark[2] or "").lower(), mark[3] or ""
+        empty = tag in EMPTY or attributes.rstrip().endswith("/")
+        if tag in RAW_ENDS:
+            if not closing and not empty:
+                end = None if tag in unclosed else RAW_ENDS[tag].search(page, done)
+                if not end:
+                    unclosed.add(tag)
+                following = end.end() if end else page.find("<", done)
+                done = following if following >= 0 else len(page)
+            continue
+        if tag in CONTAINERS or tag in BLOCKS:
             end_block()
             title = tag in TITLES and not closing
-        elif tag in SPACES:
+            # A paragraph ends where the next block begins, an item where the next one does.
+            if not closing and open_tags[-1][0] in BLOCKS and open_tags[-1][0] in ("p", tag):
+                open_tags.pop()
+        elif tag in SPACES and not open_tags[-1][2]:
             text.append(" ")
-    text.append(page[done:])
+        if closing:
+            close(tag)
+        elif tag and not empty:
+            _, path, inside = open_tags[-1]
+            label, beside = _label(tag, attributes)
+            in_article = tag == "header" and any(t == "article" for t, _, _ in open_tags)
+            beside = inside or beside or (tag in BESIDE_TAGS and not in_article)
+            if tag in CONTAINERS:
+                open_tags.append((tag, f"{path}/{label}", beside))
+            elif beside:
+                open_tags.append((tag, path, True))
+    if not open_tags[-1][2]:
+        text.append(page[done:])
     end_block()
     return found
 
@@ -175,6 +209,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(F.max(F.struct("votes", "path"))["path"].alias("path"))
     )
+    # Stored first: Spark then knows the size of the votes, and sends them to the pages if they are few.
+    votes = staged(votes, "host-paths")
     main_text = F.arrow_udf(_main_text, "string")
     return rows.join(votes, "host", "left").select("row", main_text("row.html", "path").alias("text"))
 

@@ -274,6 +274,37 @@ def test_main_text_of_containers_named_like_what_lies_beside(start):
     assert text_of(f"{start}<p>All of the story.</p><div class='box ad-2'>Buy</div>") == "All of the story."
 
 
+STORY = "<body><article><p>The story begins.</p>{}<p>It goes on.</p></article></body>"
+
+
+@pytest.mark.parametrize(
+    "inside",
+    [
+        "<svg class=icon />", "<svg><path d='M0'/><title>Icon</title></svg>", "<script src=x />", "<iframe src=x></iframe>",
+        "<div><svg><path></div>", "<div><span class=ad>Buy</div>", "<div><noscript>Turn it on</div>", "<script>var x = 1",
+        "<p class=ad>Buy<p class='ad'>Buy more", "<p><span class=ad>Buy <span>now</span> or never</span></p>",
+        "<div class=comment-section><p>Nice!</p></div>", "<div class=user-comments><p>Nice!</p></div>",
+        "<div id=cookie-bar>Cookies</div>", "<div class='box sidebar-left'>Links</div>", "<ul><li class=ad-3>Buy</ul>",
+    ],
+)
+def test_main_text_without_what_stands_within_it(inside):
+    assert text_of(STORY.format(inside)) == "The story begins.\nIt goes on."
+
+
+def test_main_text_keeps_the_header_and_marked_words_of_an_article():
+    page = "<body><header>Site</header><article><header><h1>Title</h1></header><p>One <b class=x>bold</b> word<svg/>.</p></article>"
+    assert text_of(page) == "Title\nOne bold word."
+
+
+def test_pages_of_one_host_vote_together(spark):
+    body = lambda n: f"<body><div class=story><p>{'All of the story. ' * n}</p></div><div class=more><p>{'Links ' * 9}</p></div></body>"
+    rows = [(i, f"http://{'hot' if i % 3 else i}.example/{i}", body(1 if i == 1 else 9)) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages).select("row.page_id", "text").collect()}
+    # The first page has more links than story, but the other pages of its host know better.
+    assert got == {i: ("All of the story. " * (1 if i == 1 else 9)).strip() for i in range(60)}
+
+
 def test_quality_on_held_out_labels(spark, docs, no_docs):
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     every, labels = (spark.read.parquet(f"{tables}/{n}.parquet") for n in ("documents", "labels"))
