@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hrlake.operators import ddl, dependencies, similarity, statements
+from hrlake.operators import columns, ddl, dependencies, similarity, statements
 from hrlake.session import job_folder, stored
 from hrlake.sources import snapshot
 from hrlake.sources.tables import read_table
@@ -165,3 +165,8 @@ def skipped_ddl_objects(spark: SparkSession, root: str) -> DataFrame:
 def identical_scripts(spark: SparkSession, root: str) -> DataFrame:
     """Scripts that are copies of each other, named by their group's first path."""
     return statements.identical_scripts(_t(spark, root, "script_files"))
+
+
+def warehouse_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Data dictionary: every column that the catalog's tables declare, with its keys."""
+    return columns.declared_columns(_t(spark, root, "catalog_objects"))
