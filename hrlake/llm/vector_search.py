@@ -98,18 +98,23 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     vectors, queries = one_each(vectors), one_each(queries)
     n, width = vectors.agg(F.count("*"), F.max(F.size("impacts"))).first()
     chunks = max(1, -(-queries.count() // CHUNK))
+    # Few queries would keep few tasks busy, so each chunk meets the blocks in several groups.
+    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(1, -(-n // BLOCK))
+    groups = min(blocks, -(-4 * partitions // chunks))
     # Ids are distinct here, so their hashes fill blocks evenly.
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-n // BLOCK))))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     packed = vectors.groupBy(block.alias("block")).agg(
         F.collect_list(F.struct("vec_id", "impacts")).alias("rows")
     )
     asked = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).alias("chunk")).agg(
         F.collect_list(F.struct("vec_id", "impacts")).alias("asked")
     )
+    asked = asked.withColumn("group", F.explode(F.expr(f"sequence(0L, {groups - 1}L)")))
     scored = (
         packed.withColumn("chunk", F.explode(F.expr(f"sequence(0L, {chunks - 1}L)")))
-        .repartition("block", "chunk")
-        .join(asked, "chunk")
+        .withColumn("group", F.col("block") % groups)
+        .join(asked, ["chunk", "group"])
         .select(
             F.col("asked.vec_id").alias("query_ids"),
             F.col("asked.impacts").alias("queries"),
