@@ -74,9 +74,19 @@ class LineRuns:
             full = self.levels.pop(level)
             self._write(level + 1, reduce(DataFrame.unionByName, map(self.spark.table, full)))
             for name in full:
-                self.spark.sql(f"DROP TABLE {name}")  # external: its files stay
+                self._forget(name)
             level += 1
 
+    def _forget(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE {name}")  # external: its files stay
+
+    def close(self) -> None:
+        """Take the runs' names out of the catalog."""
+        for runs in self.levels.values():
+            for name in runs:
+                self._forget(name)
+        self.levels.clear()
+
 
 def _without_lines(text: pa.Array, repeated: pa.Array, least_chars: pa.Array) -> pa.Array:
     rows = []
@@ -102,27 +112,30 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, batches
     """
     spark = docs.sparkSession
     kind = dict(docs.dtypes)["doc_id"]
+    shares = [i / batches for i in range(1, batches)]
+    cuts = docs.agg(F.percentile_approx("doc_id", shares)).first()[0] if shares else None
+    place = F.lit(0) if not cuts else sum((F.col("doc_id") > c).cast("int") for c in sorted(set(cuts)))
+    # Stored by batch, so that each batch reads only its own keys.
     lines = staged(
         docs.select("doc_id", "text")
         .mapInArrow(partial(_line_keys, least_chars=least_chars), f"doc_id {kind}, keys array<binary>")
-        .select("doc_id", F.explode("keys").alias("key")),
+        .select("doc_id", F.explode("keys").alias("key"), F.coalesce(place, F.lit(batches)).alias("batch")),
         "line-keys",
+        ("batch",),
     )
-    shares = [i / batches for i in range(1, batches)]
-    cuts = lines.agg(F.percentile_approx("doc_id", shares)).first()[0] if shares else None
     runs = LineRuns(spark, job_folder(spark, "line-runs", fresh=True))
-    place = F.lit(0) if not cuts else sum((F.col("doc_id") > c).cast("int") for c in sorted(set(cuts)))
-    numbered = lines.withColumn("batch", F.coalesce(place, F.lit(batches)))
     for batch in range(batches + 1):
-        runs.add(numbered.where(F.col("batch") == batch).groupBy("key").agg(F.min("doc_id").alias("owner")))
+        runs.add(lines.where(F.col("batch") == batch).groupBy("key").agg(F.min("doc_id").alias("owner")))
 
     owners = reduce(DataFrame.unionByName, runs.tables())
     owned = (lines["key"] == owners["key"]) & lines["doc_id"].eqNullSafe(owners["owner"])
-    repeated = (
+    repeated = staged(
         lines.join(owners, owned, "left_anti")
         .groupBy(F.col("doc_id").alias("in_doc"))
-        .agg(F.collect_set("key").alias("repeated"))
+        .agg(F.collect_set("key").alias("repeated")),
+        "repeated-lines",
     )
+    runs.close()
     rows = docs.select(F.struct("*").alias("row"))
     without_lines = F.arrow_udf(_without_lines, "text string, n_lines long, n_dropped long")
     kept = without_lines("row.text", "repeated", F.lit(least_chars))

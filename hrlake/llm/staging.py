@@ -14,14 +14,14 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(root, name))
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write df once under spark.checkpoint.dir and read it back.
 
     What follows starts from files that every executor can reach, so the
     work above is neither repeated nor lost with an executor.
     """
     path = job_folder(df.sparkSession, name, fresh=True)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

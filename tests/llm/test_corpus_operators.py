@@ -155,6 +155,7 @@ def test_line_removal(docs, no_docs, rows):
         got = line_dedup.drop_repeated_lines(docs, batches=batches)
         assert result(got.select("row.doc_id", "text", "n_lines", "n_dropped")) == sorted(want)
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
+    assert not [t.name for t in docs.sparkSession.catalog.listTables() if t.name.startswith("line_run")]
 
 
 @pytest.mark.parametrize("spans, size", [(4096, 400), (1, 400), (8, 60)])
@@ -239,6 +240,29 @@ def test_vector_search(spark):
     assert vector_search.top_k(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_few_queries_meet_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 16)
+    monkeypatch.setattr(vector_search, "CHUNK", 8)
+    rng = random.Random(4)
+    made = {i: [rng.randint(-50, 50) for _ in range(6)] for i in range(400)}
+    table = spark.createDataFrame(list(made.items()), "vec_id long, impacts array<long>")
+    want = []
+    for i in range(0, 400, 20):
+        scores = sorted((-sum(a * b for a, b in zip(made[i], v)), j) for j, v in made.items() if j != i)[:5]
+        want += [(i, n + 1, j, -s) for n, (s, j) in enumerate(scores)]
+    assert result(vector_search.top_k(table, table.where("vec_id % 20 = 0"), 5)) == sorted(want)
+
+
+def test_neighbours_of_scaled_components(spark, tmp_path):
+    nan, inf = float("nan"), float("inf")
+    made = [(0, [0.99, -0.01]), (1, [0.5, 0.5]), (2, [nan, 1.0]), (3, [inf, 1.0]), (4, [None, 1.0]), (5, None), (20, [-1.0, 0.0])]
+    spark.createDataFrame(made, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    # Scaled by 64 and rounded down: (63, -1), (32, 32) and (-64, 0).
+    assert result(vector_search.embedding_neighbours(spark, str(tmp_path))) == [
+        (0, 1, 1, 1984), (0, 2, 20, -4032), (20, 1, 1, -2048), (20, 2, 0, -4032)
+    ]
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>T</title></head><body><nav><a>Menu</a></nav><div class=ad>Buy</div>"
