@@ -14,19 +14,20 @@ def _stars(links: DataFrame) -> DataFrame:
     Every node first hands its smallest neighbour to its larger ones, then to
     its smaller ones. Components stay as they are and get flatter. The minimum
     per node combines map-side, and a node with very many links only widens a
-    join that Spark can split.
+    join that Spark can split. The joins are merge joins, as the links grow with the
+    data: broadcast, each round's would add up in the driver's memory.
     """
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     smallest = both.groupBy("high").agg(F.min("low").alias("smallest"))
     larger = (
         both.where("low > high")
-        .join(smallest, "high")
+        .join(smallest.hint("merge"), "high")
         .select(F.col("low").alias("high"), F.least("high", "smallest").alias("low"))
         .distinct()
     )
     smallest = larger.groupBy("high").agg(F.min("low").alias("smallest"))
     smaller = (
-        larger.join(smallest, "high")
+        larger.join(smallest.hint("merge"), "high")
         .where("low > smallest")
         .select(F.col("low").alias("high"), F.col("smallest").alias("low"))
     )

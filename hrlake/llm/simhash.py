@@ -102,7 +102,9 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     one fingerprint and drop out at once. A bucket beyond BUCKET_SIZE is divided by
     covering masks over the bits its own mask leaves open. Those buckets hold at
     most 2 to the number of bits still open, whatever the data. No bucket
-    yields more links than it has fingerprints.
+    yields more links than it has fingerprints. There are several times as many keys as
+    fingerprints, far more than the stored files suggest, so their sizes are merged in
+    and not broadcast.
     """
     masks = covering_masks(list(range(64)), radius)
     finer = [
@@ -115,7 +117,7 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
         F.posexplode(F.array(*(p.bitwiseAND(F.lit(_signed(m))) for m in masks))).alias("mask", "key"),
     )
     sizes = keyed.groupBy("mask", "key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = keyed.join(sizes, ["mask", "key"])
+    shared = keyed.join(sizes.hint("merge"), ["mask", "key"])
     open_bits = F.array(*(F.array(*(F.lit(_signed(x)) for x in row)) for row in finer))
     divided = (
         shared.where(F.col("size") > BUCKET_SIZE)
@@ -146,7 +148,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     )
     links = near_links(rows.select("fingerprint").distinct(), radius)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    return rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return rows.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -161,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     rows = staged(_grouped(docs, shingle_words, radius), "fingerprint-groups")
     named = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(named, "root").select(
+    return rows.join(named.hint("merge"), "root").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -181,7 +183,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     )
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
     match = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash"))
-    return rows.join(kept, match, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
+    return rows.join(kept.hint("merge"), match, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -112,6 +112,16 @@ def test_crowded_bucket_is_divided(spark, monkeypatch):
     assert [prints.index(roots.get(p, p)) for p in prints] == groups(prints, 3)
 
 
+def test_near_duplicates_broadcast_nothing(docs, capsys):
+    # Tables that grow with the documents would add up in the driver's memory.
+    for found in (simhash.near_duplicate_groups(docs), simhash.drop_near_duplicates(docs)):
+        found.explain()
+    prints = docs.select(docs.doc_id.alias("fingerprint")).distinct()
+    simhash.near_links(prints, 3).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_token_counts(docs, no_docs, rows, tmp_path):
     text = read_tokenizer("byte_bpe_50k.json")
     plain, cache = Tokenizer.from_str(text), str(tmp_path / "cache")
