@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import regex
 
-from hrlake.operators import ddl
+from hrlake.operators import ddl, similarity
 from hrlake.operators.dependencies import view_dependency_order
 from hrlake.operators.similarity import near_duplicate_pairs
 from hrlake.plans import corpus
@@ -59,6 +59,22 @@ def test_near_duplicates_on_built_texts(spark):
     assert ("a", "b") in got and ("e", "f") in got
 
 
+def test_scripts_of_one_template_are_compared_once(spark, monkeypatch):
+    # Made-up scripts: two templates that differ in a word, a table name in each script
+    # that no other has, and copies.
+    monkeypatch.setattr(similarity, "PART_SIZE", 3)
+    columns = " ".join(f"column{i}" for i in range(40))
+    rows = [(f"{i:02}", f"create view name{i} as select {columns}") for i in range(12)]
+    rows += [(f"{i:02}", f"create view name{i} as select {columns} limit") for i in range(12, 20)]
+    rows += [("copy1", rows[0][1]), ("copy2", rows[0][1]), ("other", "drop table nothing like it")]
+    df = spark.createDataFrame(rows, SCRIPT_FILES_SCHEMA)
+    classes = similarity.similarity_classes(similarity.shingle_sets(df, "path", "sql_text"))
+    assert classes.select("class_id").distinct().count() == 3
+    got = {(r[0], r[1]): round(r[2], 9) for r in near_duplicate_pairs(df).collect()}
+    assert got == {k: round(v, 9) for k, v in _brute_force(rows).items()}
+    assert len(got) == near_duplicate_pairs(df).count() == 22 * 21 // 2
+
+
 def test_view_depths_follow_reads(spark):
     # Made-up scripts: a chain of views, a cycle, a table and a comment
     # that mentions a view.
