@@ -82,7 +82,7 @@ def view_reads(references: DataFrame) -> DataFrame:
     return (
         references.select("path", "view", F.explode("reads").alias("ref"))
         .withColumn("name", bare)
-        .join(only, "name", "left")
+        .join(only.hint("merge"), "name", "left")
         .select("path", "view", F.coalesce("only", "ref").alias("ref"))
         .distinct()
     )
@@ -93,18 +93,19 @@ def depths(needs: DataFrame) -> DataFrame:
 
     What needs nothing has depth 0, anything else one more than the deepest it needs. Items
     on a cycle, or that need one, are left out. A level has the items of which all needs lie
-    in earlier ones. Levels are stored a few at a time, which keeps the plan short.
+    in earlier ones. Levels are stored a few at a time, which keeps the plan short. They are
+    merged and not broadcast, as those of all levels would add up in the driver's memory.
     """
     needs = needs.distinct()
-    needs = stored(needs.join(needs.groupBy("item").agg(F.count("*").alias("n_needed")), "item"), "needs")
-    free = needs.select(F.col("needed").alias("item")).distinct().join(needs, "item", "left_anti")
+    needs = stored(needs.join(needs.groupBy("item").agg(F.count("*").alias("n_needed")).hint("merge"), "item"), "needs")
+    free = needs.select(F.col("needed").alias("item")).distinct().join(needs.hint("merge"), "item", "left_anti")
     settled = free = stored(free.withColumn("depth", F.lit(0)), "depths")
     n_settled = -1
     while (n := settled.count()) > n_settled:
         n_settled = n
         for _ in range(LEVELS_AT_ONCE):
             ready = (
-                needs.join(settled.withColumnRenamed("item", "needed"), "needed")
+                needs.join(settled.withColumnRenamed("item", "needed").hint("merge"), "needed")
                 .groupBy("item", "n_needed")
                 .agg(F.count("*").alias("n"), (F.max("depth") + 1).alias("depth"))
                 .where("n = n_needed")
@@ -119,7 +120,7 @@ def _with_depth(df: DataFrame, key: str, needs: DataFrame) -> DataFrame:
     needing = needs.select(F.col("item").alias(key)).distinct().withColumn("needing", F.lit(True))
     found = depths(needs).withColumnRenamed("item", key)
     depth = F.when(F.col("needing"), F.col("depth")).otherwise(0)
-    return df.join(needing, key, "left").join(found, key, "left").withColumn("depth", depth).drop("needing")
+    return df.join(needing.hint("merge"), key, "left").join(found.hint("merge"), key, "left").withColumn("depth", depth).drop("needing")
 
 
 def view_dependency_order(spark: SparkSession, scripts: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def view_dependency_order(spark: SparkSession, scripts: DataFrame) -> DataFrame:
     reads = stored(
         view_reads(references)
         .where("ref != view")
-        .join(views.withColumnRenamed("view", "ref"), "ref", "left_semi")
+        .join(views.withColumnRenamed("view", "ref").hint("merge"), "ref", "left_semi")
         .select(F.col("view").alias("item"), F.col("ref").alias("needed"))
         .distinct(),
         "view-reads",
@@ -141,7 +142,7 @@ def view_dependency_order(spark: SparkSession, scripts: DataFrame) -> DataFrame:
     counts = reads.groupBy(F.col("item").alias("view")).agg(F.count("*").alias("n_view_reads"))
     return (
         _with_depth(references, "view", reads)
-        .join(counts, "view", "left")
+        .join(counts.hint("merge"), "view", "left")
         .select("path", "view_name", F.coalesce("n_view_reads", F.lit(0)).alias("n_view_reads"), (F.col("depth") + 1).alias("depth"))
     )
 
@@ -157,7 +158,7 @@ def sorted_release_list(scripts: DataFrame) -> DataFrame:
     creators = references.select(F.col("view").alias("ref"), F.col("path").alias("needed")).distinct()
     needs = stored(
         view_reads(references)
-        .join(creators, "ref")
+        .join(creators.hint("merge"), "ref")
         .where("path != needed")
         .select(F.col("path").alias("item"), "needed")
         .distinct(),
@@ -184,7 +185,7 @@ def drop_impact(scripts: DataFrame) -> DataFrame:
     folder = job_folder(spark, "drop-impact", fresh=True)
     schema = "table_name string, view_name string, n_steps int"
 
-    found = reads.join(views, "ref", "left_anti").select(F.col("ref").alias("table_name"), F.col("view").alias("view_name"))
+    found = reads.join(views.hint("merge"), "ref", "left_anti").select(F.col("ref").alias("table_name"), F.col("view").alias("view_name"))
     steps = 1
     while True:
         found.withColumn("n_steps", F.lit(steps)).write.parquet(f"{folder}/step={steps}")
@@ -194,9 +195,9 @@ def drop_impact(scripts: DataFrame) -> DataFrame:
             return reached
         found = (
             last.withColumnRenamed("view_name", "ref")
-            .join(reads, "ref")
+            .join(reads.hint("merge"), "ref")
             .select("table_name", F.col("view").alias("view_name"))
             .distinct()
-            .join(reached, ["table_name", "view_name"], "left_anti")
+            .join(reached.hint("merge"), ["table_name", "view_name"], "left_anti")
         )
         steps += 1

@@ -100,6 +100,14 @@ def test_view_depths_follow_reads(spark):
     }
 
 
+def test_view_levels_are_not_broadcast(spark, capsys):
+    # Made-up scripts. The levels of all views would add up in the driver's memory.
+    rows = [("v1.sql", "create view v1 as select 1;"), ("v2.sql", "create view v2 as select * from v1;")]
+    view_dependency_order(spark, spark.createDataFrame(rows, SCRIPT_FILES_SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_ddl_snapshot_store_reads_back(spark, tmp_path):
     objects = spark.createDataFrame(
         [
