@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType, LongType
 
 from hrlake.functions.text import sql_concat
 from hrlake.operators.aggregates import rounded_mean
+from hrlake.session import dealt_by
 
 HOURS_TOTAL = DecimalType(15, 2)
 
@@ -225,13 +226,15 @@ def employee_work_streaks(timesheets: DataFrame) -> DataFrame:
 
     A day counts once if any of its rows has hours above 0. Of equally long runs
     the latest is given. Rows are first reduced to one per employee and day, so the
-    window over an employee's days is as long as the calendar at most.
+    window over an employee's days is as long as the calendar at most. The number of
+    tasks follows the table's rows, so each needs the same memory however large it is.
     """
     days = (
         timesheets.where("employee_id IS NOT NULL AND work_date IS NOT NULL AND hours_worked > 0")
         .select("employee_id", "work_date")
         .distinct()
     )
+    days = dealt_by(days, "employee_id", timesheets.count())
     nth = F.row_number().over(Window.partitionBy("employee_id").orderBy("work_date"))
     # Consecutive days keep the same distance to their number.
     runs = (
