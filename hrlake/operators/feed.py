@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from hrlake.functions.text import blank_to_null
+from hrlake.session import dealt_by
 
 TIMESHEET_COLUMNS = ["timesheet_id", "employee_id", "project_id", "work_date", "hours_worked"]
 ID_COLUMNS = ["timesheet_id", "employee_id", "project_id"]
@@ -159,20 +160,20 @@ def load_audit(
     ``conformed`` has the feed's distinct lines with their errors, ``winners`` the line that
     each timesheet_id takes, and ``timesheets`` the rows before the load. A line was delivered
     again, has errors, lost to another line, or updated or inserted an entry. Every
-    table is counted on its own, so only counts per file are joined.
+    table is counted on its own, so only counts per file are joined. Entries are looked up in as
+    many tasks as both tables' rows need.
     """
     delivered = feed.groupBy("source_file").agg(F.count("*").alias("n_lines"))
     distinct = conformed.groupBy("source_file").agg(
         F.count("*").alias("n_distinct"), F.count_if(F.size("errors") > 0).alias("n_quarantined")
     )
-    before = timesheets.select("timesheet_id").distinct().withColumn("held", F.lit(True))
-    won = (
-        winners.select("timesheet_id", "source_file")
-        .join(before, "timesheet_id", "left")
-        .groupBy("source_file")
-        .agg(F.count("held").alias("n_updated"), F.count_if(F.col("held").isNull()).alias("n_inserted"))
-    )
-    updated, inserted = (F.coalesce(c, F.lit(0)) for c in ("n_updated", "n_inserted"))
+    n = timesheets.count() + winners.count()
+    before = dealt_by(timesheets.select("timesheet_id"), "timesheet_id", n)
+    updates = winners.join(before.hint("merge"), "timesheet_id", "left_semi")
+    won = winners.groupBy("source_file").agg(F.count("*").alias("n_won"))
+    updated = updates.groupBy("source_file").agg(F.count("*").alias("n_updated"))
+    won = won.join(updated, "source_file", "left").fillna(0, "n_updated")
+    updated, inserted = (F.coalesce(c, F.lit(0)) for c in (F.col("n_updated"), F.col("n_won") - F.col("n_updated")))
     return (
         delivered.join(distinct, "source_file")
         .join(won, "source_file", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hrlake.operators import feed as ops
 from hrlake.operators import hr
 from hrlake.schema import EMPLOYEES, TIMESHEETS
-from hrlake.session import job_folder
+from hrlake.session import job_folder, stored
 from hrlake.sources.tables import append_load, read_table, replace_table
 from hrlake.sources.versions import next_version
 
@@ -69,7 +69,7 @@ def merge_feed(spark: SparkSession, root: str, version: str) -> tuple[DataFrame,
     Returns the merged table as stored and the line that won each timesheet_id.
     """
     clean, _ = load_feed(spark, read_table(spark, root, "timesheet_feed"), version)
-    winners = ops.winning_lines(clean)
+    winners = stored(ops.winning_lines(clean), "winning-lines")
     merged = ops.merge_timesheets(read_table(spark, root, "timesheets"), winners)
     merged.write.parquet(f"{version}/merged")
     return spark.read.schema(TIMESHEETS.schema).parquet(f"{version}/merged"), winners
