@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from hrlake import session
 from hrlake.operators import feed, hr
 from hrlake.schema import TIMESHEETS
+from hrlake.sources.scripts import read_scripts
 
 
 def _timesheets(spark):
@@ -37,3 +38,13 @@ def test_tasks_of_load_audit_follow_the_rows(spark, monkeypatch, capsys):
     audit.explain()
     assert ", 5), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert sorted(map(tuple, audit.collect())) == [("a", 3, 1, 0, 0, 1, 1), ("b", 2, 0, 1, 1, 0, 0), ("c", 1, 0, 0, 0, 1, 0)]
+
+
+def test_script_files_are_read_once(spark, tmp_path, capsys):
+    (tmp_path / "a.sql").write_text("select 1;")
+    (tmp_path / "empty.sql").write_text("")
+    scripts = read_scripts(spark, str(tmp_path))
+    scripts.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan binaryFile") == 1 and "Broadcast" not in plan
+    assert sorted(map(tuple, scripts.collect())) == [("a.sql", "select 1;"), ("empty.sql", "")]
