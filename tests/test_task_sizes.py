@@ -25,7 +25,7 @@ def test_tasks_of_work_streaks_follow_the_rows(spark, monkeypatch, capsys):
 
 
 def test_tasks_of_load_audit_follow_the_rows(spark, monkeypatch, capsys):
-    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
     at = datetime(2024, 2, 1)
     lines = [("a", 1, at, "19"), ("a", 2, at, "20"), ("a", 2, at, "20"), ("b", 1, at, "5"), ("b", 2, at, "x"), ("c", 1, at, "5")]
     line = "source_file string, line_in_file long, loaded_at timestamp, timesheet_id string"
@@ -33,10 +33,10 @@ def test_tasks_of_load_audit_follow_the_rows(spark, monkeypatch, capsys):
         "*", "'1' AS employee_id", "'1' AS project_id", "'2024-01-01' AS work_date", "'8' AS hours_worked"
     )
     conformed = feed.conform_lines(feed.distinct_lines(delivered))
-    winners = feed.winning_lines(feed.clean_lines(conformed))
+    winners = session.stored(feed.winning_lines(feed.clean_lines(conformed)), "winning-lines")
     audit = feed.load_audit(delivered, conformed, winners, _timesheets(spark))
     audit.explain()
-    assert ", 5), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert ", 24), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert sorted(map(tuple, audit.collect())) == [("a", 3, 1, 0, 0, 1, 1), ("b", 2, 0, 1, 1, 0, 0), ("c", 1, 0, 0, 0, 1, 0)]
 
 
