@@ -6,6 +6,7 @@ from hrlake import session
 from hrlake.operators import feed, hr
 from hrlake.schema import TIMESHEETS
 from hrlake.sources.scripts import read_scripts
+from hrlake.streaming.jobs import start_statement_catalog
 
 
 def _timesheets(spark):
@@ -48,3 +49,21 @@ def test_script_files_are_read_once(spark, tmp_path, capsys):
     plan = capsys.readouterr().out
     assert plan.count("FileScan binaryFile") == 1 and "Broadcast" not in plan
     assert sorted(map(tuple, scripts.collect())) == [("a.sql", "select 1;"), ("empty.sql", "")]
+
+
+def test_stream_looks_up_many_scripts_per_task(spark, tmp_path):
+    (tmp_path / "scripts" / "TABLES").mkdir(parents=True)
+    paths = [f"TABLES/{i}.sql" for i in range(100)]
+    for path in paths:
+        (tmp_path / "scripts" / path).write_text("create table t (a int);")
+    lines = spark.createDataFrame(list(enumerate(paths)), "line_no long, line string")
+    settings = spark.conf.getAll
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    query = start_statement_catalog(spark, str(tmp_path / "scripts"), lines, out, checkpoint)
+    query.awaitTermination()
+    assert spark.conf.getAll == settings
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [info.numTasks for job in jobs for stage in job.stageIds if (info := tracker.getStageInfo(stage))]
+    assert tasks and max(tasks) <= 64
+    assert sorted(r["line_no"] for r in spark.read.parquet(out).collect()) == list(range(100))
