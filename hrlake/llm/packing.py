@@ -108,7 +108,7 @@ def _blocks(
 
     for batch in batches:
         size = 0
-        for doc, ids in enumerate(encoder.encode([t or "" for t in batch["text"].to_pylist()])):
+        for doc, ids in enumerate(encoder.encode(t.as_py() for t in batch["text"])):
             ids += end
             for start in range(0, len(ids), step):
                 block = ids[start : start + step]

@@ -1,18 +1,18 @@
 """Token ids of whole texts, encoding each distinct word once per process.
 
-Byte-level and word-level BPE tokenizers always start a new word at a space
-that a non-space follows. So a text's ids are those of its stretches between
-such spaces, one after another, and repeated stretches need no second encoding.
+Byte-level and word-level BPE tokenizers always start anew at a space or line feed
+that a non-space follows, and again where an ASCII character ends the letters
+behind it. So a text's ids are those of its pieces between such places,
+one after another, and repeated pieces need no second encoding.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,16 +24,19 @@ from hrlake.llm.staging import text_slices
 
 ID_BYTES = 4
 
-# A space that begins no word. Python counts a few more characters as white space
-# than tokenizers do, which only leaves some stretches longer.
-LOOSE_SPACE = re.compile(r" (?!\S)")
-PRIVATE_CHARACTERS = range(0xE000, 0x110000)
-# Letters, and what follows them from an ASCII character on. Tokenizers start anew there.
-LETTERS_FIRST = re.compile(r"([^\W\d_]+)([\x00-\x7f].*)?", re.DOTALL)
-# Characters whose words are looked up together, and words a process remembers.
-CHARS_AT_ONCE = 2_000_000
-REMEMBERED = 500_000
-WORDS_AT_ONCE = 1000
+# Kinds of UTF-8 bytes. What they leave out makes some pieces longer and does no harm.
+BYTES = np.arange(256)
+GAP = np.isin(BYTES, [10, 32])
+VISIBLE = (BYTES > 32) & (BYTES < 127) | (BYTES >= 0xC3) & ~np.isin(BYTES, [0xE1, 0xE2, 0xE3])
+ASCII_LETTER = (BYTES | 32 >= ord("a")) & (BYTES | 32 <= ord("z"))
+# Latin and Cyrillic letters, and two signs among them, whose last bytes are these.
+LETTER = ASCII_LETTER | (BYTES >= 0x80) & (BYTES < 0xC0) | (BYTES >= 0xC3) & (BYTES < 0xCA) | np.isin(BYTES, [0xD0, 0xD1])
+SIGN_END = np.isin(BYTES, ["×".encode()[1], "÷".encode()[1]])
+WORD = r"^ \p{L}+$"
+# Characters whose pieces are looked up together, and pieces a process remembers.
+CHARS_AT_ONCE = 1_000_000
+REMEMBERED = 200_000
+PIECES_AT_ONCE = 1000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -41,17 +44,34 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-def _stretches(texts: list[str]) -> tuple[list[str], np.ndarray, pa.DictionaryArray]:
-    """Each text up to its first word start, its number of further words, and all those words."""
-    held = next(c for c in map(chr, PRIVATE_CHARACTERS) if not any(c in t for t in texts))
-    split = pc.split_pattern(pa.array([LOOSE_SPACE.sub(held, t) for t in texts], pa.large_string()), " ")
-    offsets, words = split.offsets.to_numpy(), split.flatten()
-    follows = np.ones(len(words), bool)
-    follows[offsets[:-1]] = False
-    coded = words.filter(pa.array(follows)).dictionary_encode()
-    distinct = pa.array([w.replace(held, " ") for w in coded.dictionary.to_pylist()], pa.large_string())
-    starts = [w.replace(held, " ") for w in words.take(pa.array(offsets[:-1])).to_pylist()]
-    return starts, np.diff(offsets) - 1, pa.DictionaryArray.from_arrays(coded.indices, distinct)
+def _binary(data: np.ndarray | bytes, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """The stretches of ``data`` up to each of ``ends``."""
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _pieces(texts: list[str], fold: bool) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """All texts in pieces, with a zero byte before, between and after them, and the places of these bytes.
+
+    With ``fold``, words are in lower case, as far as ASCII goes, and follow a space.
+    """
+    data = np.frombuffer(bytearray("\0".join(["", *texts, ""]).encode()), np.uint8)
+    sizes = pc.binary_length(pa.array(texts, pa.large_string())).to_numpy()
+    zeros = np.concatenate([[0], np.cumsum(sizes + 1)])
+    begins = np.zeros(len(data) + 1, bool)
+    begins[:-2] = GAP[data[:-1]] & VISIBLE[data[1:]]
+    letter = LETTER[data]
+    first, last = (np.flatnonzero(letter[1:] != letter[:-1]) + 1).reshape(-1, 2).T
+    words = GAP[data[first - 1]] & (data[last] < 128) & ~SIGN_END[data[last - 1]]
+    first, last = first[words], last[words]
+    begins[last] = begins[zeros] = begins[zeros + 1] = True
+    if fold:
+        case = np.zeros(len(data), np.uint8)
+        case[first], case[last] = 32, 256 - 32
+        data |= np.cumsum(case, dtype=np.uint8) * ASCII_LETTER[data]
+        data[first - 1] = 32
+    begins = np.flatnonzero(begins)
+    return _binary(data, begins[1:]), np.searchsorted(begins, zeros)
 
 
 class SpacedEncoder:
@@ -63,72 +83,64 @@ class SpacedEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        normalizer = self.tokenizer.normalizer
+        self.folds = normalizer is not None and normalizer.normalize_str("\nA") == " a"
+        self.known = self.known_ids = pa.array([], pa.large_binary())
         # Tokens that end a word in vocabularies with a mark for it, or else begin one after a space.
         self.suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()
         self.bounds_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.bounds_word[
-            [i for t, i in vocabulary.items() if (t.endswith(self.suffix) if self.suffix else t.startswith("\u0120"))]
+            [i for t, i in vocabulary.items() if (t.endswith(self.suffix) if self.suffix else t.startswith("Ġ"))]
         ] = True
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(texts), WORDS_AT_ONCE):
-            for found in self.tokenizer.encode_batch_fast(texts[i : i + WORDS_AT_ONCE], add_special_tokens=False):
-                yield array("I", found.ids).tobytes()
+    def _encode(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        texts = pieces.cast(pa.large_string()).to_pylist()
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = np.cumsum([len(ids) for ids in found]) * ID_BYTES
+        return _binary(np.fromiter(chain.from_iterable(found), "<u4"), ends)
 
-    def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """Ids of words made of letters alone, each after a space.
 
-        Many go through the tokenizer as one text, which is cut where its tokens say
+        They go through the tokenizer as one text, which is cut where its tokens say
         that a word ends. If it has more or fewer such places than words, they go singly.
         """
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            part = [" " + w for w in words[i : i + WORDS_AT_ONCE]]
-            (found,) = self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            bounds = np.flatnonzero(self.bounds_word[ids])
-            if len(bounds) != len(part):
-                yield from self._encode(part)
-                continue
-            ends = (bounds + 1 if self.suffix else np.append(bounds[1:], len(ids))) * ID_BYTES
-            data, start = ids.tobytes(), 0
-            for end in ends.tolist():
-                yield data[start:end]
-                start = end
-
-    def _learn(self, words: list[str]) -> set[str]:
-        """Add words, which all follow a space; returns those that were new."""
-        new = {w for w in words if w not in self.known}
-        parts = {w: m.groups() for w in new if (m := LETTERS_FIRST.fullmatch(w)) and m[1].isalpha()}
-        letters = list({a for a, _ in parts.values()} - self.known.keys())
-        self.known.update(zip(letters, self._encode_letters(letters)))
-        rests = list({b for _, b in parts.values() if b})
-        after = dict(zip(rests, self._encode(rests)))
-        self.known.update((w, self.known[a] + after[b]) for w, (a, b) in parts.items() if b)
-        others = list(new - parts.keys())
-        self.known.update(zip(others, self._encode([" " + w for w in others])))
-        return new.union(letters)
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for part in text_slices(texts, CHARS_AT_ONCE):
-            starts, counts, words = _stretches(part)
-            distinct = words.dictionary.to_pylist()
-            new = self._learn(distinct)
-            found = [self.known[w] for w in distinct]
-            if len(self.known) > REMEMBERED:  # the frequent words came first and stay
-                for word in new:
-                    del self.known[word]
-            # All words' ids in order: each takes its stretch of the distinct words' ids.
-            sizes = np.array([len(ids) // ID_BYTES for ids in found], np.int64)
-            word = words.indices.to_numpy()
-            size = sizes[word]
-            ends = np.cumsum(size)
-            shift = (np.cumsum(sizes) - sizes)[word] - (ends - size)
-            ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shift, size) + np.arange(size.sum())]
-            ends = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-            for start, a, b in zip(self._encode(starts), ends, ends[1:]):
-                yield start + ids[a:b].tobytes()
+        text = b"".join(words.to_pylist()).decode()
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        bounds = np.flatnonzero(self.bounds_word[ids])
+        if len(bounds) != len(words):
+            return self._encode(words)
+        return _binary(ids, (bounds + 1 if self.suffix else np.append(bounds[1:], len(ids))) * ID_BYTES)
+
+    def _ids(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Ids of distinct pieces, which are remembered while there is room."""
+        place = pc.index_in(pieces, self.known)
+        new = place.is_null()
+        alone = pc.match_substring_regex(pieces.cast(pa.large_string()), WORD)
+        known, ids, order = [self.known], [self.known_ids], place.fill_null(0).to_numpy().copy()
+        count = len(self.known)
+        for chosen, encode in ((pc.and_(new, alone), self._encode_words), (pc.and_not(new, alone), self._encode)):
+            some = pieces.filter(chosen)
+            order[chosen.to_numpy(False)] = np.arange(count, count + len(some))
+            count += len(some)
+            known.append(some)
+            ids += [encode(some[i : i + PIECES_AT_ONCE]) for i in range(0, len(some), PIECES_AT_ONCE)]
+        ids = pa.concat_arrays(ids)
+        if count <= REMEMBERED:  # the frequent ones came first and stay
+            self.known, self.known_ids = pa.concat_arrays(known), ids
+        return ids.take(pa.array(order))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text, none for None. Takes texts as it needs them, so they need not all be in memory."""
+        for part in text_slices((t or "" for t in texts), CHARS_AT_ONCE):
+            pieces, zeros = _pieces(part, self.folds)
+            coded = pieces.dictionary_encode()
+            _, offsets, ids = self._ids(coded.dictionary).take(coded.indices).buffers()
+            offsets = np.frombuffer(offsets, np.int64)
+            for a, b in zip(offsets[zeros[:-1] + 1].tolist(), offsets[zeros[1:]].tolist()):
+                yield ids[a:b].to_pybytes()
 
 
 @lru_cache(maxsize=2)

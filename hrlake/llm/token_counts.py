@@ -25,7 +25,7 @@ CACHE_SCHEMA = "digest binary, n_tokens long, tokenizer string"
 def _counted(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
     encoder = spaced_encoder(tokenizer_json)
     for batch in batches:
-        counts = pa.array([len(ids) // ID_BYTES for ids in encoder.encode(batch["text"].to_pylist())], pa.int64())
+        counts = pa.array([len(ids) // ID_BYTES for ids in encoder.encode(t.as_py() for t in batch["text"])], pa.int64())
         yield pa.record_batch([batch["digest"], counts], names=["digest", "n_tokens"])
 
 

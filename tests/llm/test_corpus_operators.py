@@ -8,8 +8,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -374,3 +376,18 @@ def test_word_by_word_ids_equal_those_of_whole_texts(name):
     encoder = SpacedEncoder(read_tokenizer(name))
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts * 2)] == want
     assert list(encoder.encode([])) == []
+
+
+def test_packing_holds_a_part_of_a_batch_in_memory(monkeypatch):
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts = ["word " * 20_000] * 800
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    tokenizer = read_tokenizer("word_bpe_49k.json")
+    tracemalloc.start()
+    try:
+        blocks = sum(b.num_rows for b in packing._blocks(iter([batch]), tokenizer, 1, 2048))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert blocks == 800 * 10
+    assert peak < batch.nbytes
