@@ -378,6 +378,19 @@ def test_word_by_word_ids_equal_those_of_whole_texts(name):
     assert list(encoder.encode([])) == []
 
 
+def test_words_reach_the_tokenizer_once_whatever_their_case_and_punctuation():
+    encoder, seen = SpacedEncoder(read_tokenizer("word_bpe_49k.json")), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, tokenizer=encoder.tokenizer, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    list(encoder.encode(["- pêche Pêche PêCHE, (x) pêche.\nPêche pêche!"]))
+    assert "".join(seen).lower().count("pêche") == 1
+
+
 def test_packing_holds_a_part_of_a_batch_in_memory(monkeypatch):
     monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
     texts = ["word " * 20_000] * 800
