@@ -27,11 +27,12 @@ ID_BYTES = 4
 # Kinds of UTF-8 bytes. What they leave out makes some pieces longer and does no harm.
 BYTES = np.arange(256)
 GAP = np.isin(BYTES, [10, 32])
-VISIBLE = (BYTES > 32) & (BYTES < 127) | (BYTES >= 0xC3) & ~np.isin(BYTES, [0xE1, 0xE2, 0xE3])
+# Special tokens begin with <, and white space before them is the end of a text.
+VISIBLE = (BYTES > 32) & (BYTES < 127) & (BYTES != ord("<")) | (BYTES >= 0xC3) & ~np.isin(BYTES, [0xE1, 0xE2, 0xE3])
 ASCII_LETTER = (BYTES | 32 >= ord("a")) & (BYTES | 32 <= ord("z"))
-# Latin and Cyrillic letters, and two signs among them, whose last bytes are these.
+# Latin and Cyrillic letters. Of the characters among them, two are signs and one gets a sign in lower case.
 LETTER = ASCII_LETTER | (BYTES >= 0x80) & (BYTES < 0xC0) | (BYTES >= 0xC3) & (BYTES < 0xCA) | np.isin(BYTES, [0xD0, 0xD1])
-SIGN_END = np.isin(BYTES, ["×".encode()[1], "÷".encode()[1]])
+SIGNS = [int.from_bytes(c.encode()) for c in "×÷İ"]
 WORD = r"^ \p{L}+$"
 # Characters whose pieces are looked up together, and pieces a process remembers.
 CHARS_AT_ONCE = 1_000_000
@@ -62,7 +63,8 @@ def _pieces(texts: list[str], fold: bool) -> tuple[pa.LargeBinaryArray, np.ndarr
     begins[:-2] = GAP[data[:-1]] & VISIBLE[data[1:]]
     letter = LETTER[data]
     first, last = (np.flatnonzero(letter[1:] != letter[:-1]) + 1).reshape(-1, 2).T
-    words = GAP[data[first - 1]] & (data[last] < 128) & ~SIGN_END[data[last - 1]]
+    ending = data[last - 2].astype(int) * 256 + data[last - 1]
+    words = GAP[data[first - 1]] & (data[last] < 128) & ~np.isin(ending, SIGNS)
     first, last = first[words], last[words]
     begins[last] = begins[zeros] = begins[zeros + 1] = True
     if fold:

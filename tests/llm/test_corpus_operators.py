@@ -370,6 +370,7 @@ def test_word_by_word_ids_equal_those_of_whole_texts(name):
     texts = [
         "", " ", "  x ", " a", "a  b\n c", "tab\there  \n  end. ", "x" * 5000 + " 12ab ab12 ab'12's a_b _a",
         "don't stop's<|endoftext|>a b <|endoftext|> c", "é é áb İx ǅ ½a a½ ٣ 中文 字 x̸ a≮  b", "q r  s　t",
+        "a\n\n<|endoftext|>b  <|endoftext|>", " sİ<b aİ. a×, b÷.",
     ]
     tokenizer = Tokenizer.from_str(read_tokenizer(name))
     want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts * 2]
