@@ -2,6 +2,8 @@
 
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import SparkSession
+
 from hrlake import session
 from hrlake.operators import feed, hr
 from hrlake.schema import TIMESHEETS
@@ -67,3 +69,10 @@ def test_stream_looks_up_many_scripts_per_task(spark, tmp_path):
     tasks = [info.numTasks for job in jobs for stage in job.stageIds if (info := tracker.getStageInfo(stage))]
     assert tasks and max(tasks) <= 64
     assert sorted(r["line_no"] for r in spark.read.parquet(out).collect()) == list(range(100))
+
+
+def test_small_files_are_read_after_a_second_session_setup(spark):
+    again = SparkSession.builder.config("spark.executor.memory", "2g").config("spark.made.up", "kept").getOrCreate()
+    settings = session.session_for_small_files(again).conf
+    assert settings.get("spark.made.up") == "kept"
+    assert {k: settings.get(k) for k in session.SMALL_FILES_CONF} == session.SMALL_FILES_CONF
